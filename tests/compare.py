@@ -39,7 +39,7 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
             exprs.append(F.unix_micros(F.col(f.name)).alias(f.name))
         elif isinstance(f.dataType, TimestampNTZType):
             epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            exprs.append(F.timestampdiff("MICROSECOND", epoch, F.col(f.name)).alias(f.name))
+            exprs.append(F.timestamp_diff("MICROSECOND", epoch, F.col(f.name)).alias(f.name))
         else:
             exprs.append(F.col(f.name))
     rows = [tuple(r) for r in df.select(*exprs).collect()]

@@ -23,12 +23,12 @@ def event_time(ms: Column) -> Column:
 
 def utc_wall_clock_ms(ms: Column) -> Column:
     """Epoch milliseconds as the zone-free UTC wall clock."""
-    return F.timestampadd("MILLISECOND", ms, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, EPOCH_NTZ)
 
 
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP's UTC wall clock as a zone-free timestamp, to the microsecond."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
 
 
 def offset_seconds(offset: str) -> int | None:
@@ -46,7 +46,7 @@ def shift_wall_clock(utc_ntz: Column, zone: str) -> Column:
     """A UTC wall clock moved to ``zone``: a fixed offset, or a region with its rules."""
     seconds = offset_seconds(zone)
     if seconds is not None:
-        return F.timestampadd("SECOND", F.lit(seconds), utc_ntz) if seconds else utc_ntz
+        return F.timestamp_add("SECOND", F.lit(seconds), utc_ntz) if seconds else utc_ntz
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
 
 

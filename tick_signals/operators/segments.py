@@ -37,7 +37,7 @@ def _split_value(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, TimestampType):
         return F.unix_micros(F.col(name))
     if isinstance(dtype, TimestampNTZType):
-        return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(name))
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(name))
     return F.col(name).cast("long")
 
 
