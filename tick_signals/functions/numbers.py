@@ -42,25 +42,29 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_string(v: Column) -> Column:
-    return F.coalesce(variant_type(v) == "STRING", F.lit(False))
+def is_json_string(v: Column, vtype: Column | None = None) -> Column:
+    vt = variant_type(v) if vtype is None else vtype
+    return F.coalesce(vt == "STRING", F.lit(False))
 
 
-def is_json_integer(v: Column) -> Column:
-    return F.coalesce(variant_type(v).isin(*VARIANT_INTEGER_TYPES), F.lit(False))
+def is_json_integer(v: Column, vtype: Column | None = None) -> Column:
+    vt = variant_type(v) if vtype is None else vtype
+    return F.coalesce(vt.isin(*VARIANT_INTEGER_TYPES), F.lit(False))
 
 
-def is_json_object(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+def is_json_object(v: Column, vtype: Column | None = None) -> Column:
+    vt = variant_type(v) if vtype is None else vtype
+    return F.coalesce(vt.startswith("OBJECT"), F.lit(False))
 
 
-def json_number(v: Column) -> Column:
+def json_number(v: Column, vtype: Column | None = None) -> Column:
     """A JSON value read as a double: a JSON number, or a string holding one.
 
     Strings follow :func:`number_from_text`; every other JSON type, a missing
     field and JSON null give NULL. Decimal literals convert exactly rounded.
+    Pass ``vtype`` when the value's type is already computed.
     """
-    vt = variant_type(v)
+    vt = variant_type(v) if vtype is None else vtype
     return (
         F.when(vt.rlike(VARIANT_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
         .when(vt == "STRING", number_from_text(F.try_variant_get(v, "$", "string")))

@@ -25,6 +25,17 @@ BAD_VOLUME = "bad_volume"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns fixed as generator output.
+
+    Spark pushes a filter below the projection that computes the columns it
+    tests and copies their expressions into it, so a filter on a parsed field
+    would parse every frame twice. Generator output cannot be copied that
+    way: behind this point each expression runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -37,21 +48,27 @@ def parse_envelope(frames: DataFrame, keep: Iterable[str] = ("seq",)) -> DataFra
     """Frames with their JSON envelope parsed: the columns of ``keep`` plus
 
     ``is_frame`` (the value is a JSON object with an object ``data``),
-    ``stream`` (the top-level stream field as text) and the variants ``s``,
-    ``p``, ``q``, ``T`` of the data object (NULL when absent).
+    ``stream`` (the top-level stream field as text), the variants ``s``,
+    ``p``, ``q``, ``T`` of the data object (NULL when absent) and their JSON
+    types ``s_type`` ... ``T_type``. Each is computed once per row; later
+    projections only read them.
     """
-    doc = F.try_parse_json(F.col("value"))
-    parsed = frames.select(*keep, doc.alias("_doc"))
-    data = _field(F.col("_doc"), "$.data")
-    return parsed.select(
+    keep = list(keep)
+    doc = frames.select(*keep, F.try_parse_json(F.col("value")).alias("_doc"))
+    fields = doc.select(
         *keep,
-        numbers.is_json_object(data).alias("is_frame"),
+        numbers.variant_type(_field(F.col("_doc"), "$.data")).alias("_data_type"),
         _text(_field(F.col("_doc"), "$.stream")).alias("stream"),
-        _field(F.col("_doc"), "$.data.s").alias("s"),
-        _field(F.col("_doc"), "$.data.p").alias("p"),
-        _field(F.col("_doc"), "$.data.q").alias("q"),
-        _field(F.col("_doc"), "$.data.T").alias("T"),
+        *[_field(F.col("_doc"), f"$.data.{name}").alias(name) for name in "spqT"],
+    )
+    typed = fields.select(
+        *keep,
+        numbers.is_json_object(F.lit(None), F.col("_data_type")).alias("is_frame"),
+        "stream",
+        *["s", "p", "q", "T"],
+        *[numbers.variant_type(F.col(name)).alias(f"{name}_type") for name in "spqT"],
     )
+    return computed_once(typed)
 
 
 def select_channels(frames: DataFrame, channels: Iterable[str]) -> DataFrame:
@@ -91,23 +108,28 @@ def is_other_channel(stream: Column) -> Column:
     return stream.isNotNull() & ~stream.endswith(TRADE_CHANNEL_SUFFIX)
 
 
+def with_trade_fields(env: DataFrame) -> DataFrame:
+    """Parsed frames plus ``price`` and ``volume`` as doubles (NULL when not numeric)."""
+    return env.withColumn("price", numbers.json_number(F.col("p"), F.col("p_type"))).withColumn(
+        "volume", numbers.json_number(F.col("q"), F.col("q_type"))
+    )
+
+
 def reject_reason() -> Column:
     """First failed check of a parsed frame, or NULL when it makes a tick.
 
-    Needs the columns of :func:`parse_envelope`.
+    Needs the columns of :func:`with_trade_fields`.
     """
-    price = numbers.json_number(F.col("p"))
-    volume = numbers.json_number(F.col("q"))
 
     def not_finite(x: Column) -> Column:
         return x.isNull() | (F.abs(x) == F.lit(float("inf")))
 
     return (
         F.when(~F.col("is_frame"), F.lit(BAD_ENVELOPE))
-        .when(~numbers.is_json_string(F.col("s")), F.lit(BAD_SYMBOL))
-        .when(not_finite(price), F.lit(BAD_PRICE))
-        .when(not_finite(volume), F.lit(BAD_VOLUME))
-        .when(~numbers.is_json_integer(F.col("T")), F.lit(BAD_TIMESTAMP))
+        .when(~numbers.is_json_string(F.col("s"), F.col("s_type")), F.lit(BAD_SYMBOL))
+        .when(not_finite(F.col("price")), F.lit(BAD_PRICE))
+        .when(not_finite(F.col("volume")), F.lit(BAD_VOLUME))
+        .when(~numbers.is_json_integer(F.col("T"), F.col("T_type")), F.lit(BAD_TIMESTAMP))
     )
 
 
@@ -117,8 +139,8 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     Keeps ``seq`` and ``value`` and the parsed fields, so accepted rows can be
     normalised without parsing again.
     """
-    env = parse_envelope(frames, keep=("seq", "value"))
-    return env.where(~is_other_channel(F.col("stream"))).withColumn("reason", reject_reason())
+    env = parse_envelope(frames, keep=("seq", "value")).where(~is_other_channel(F.col("stream")))
+    return computed_once(with_trade_fields(env).withColumn("reason", reject_reason()))
 
 
 def split_rejects(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +164,8 @@ def map_symbols(df: DataFrame, aliases: DataFrame, raw: str = "raw_symbol", out:
 
 
 def normalize_trades(accepted: DataFrame, aliases: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Accepted parsed frames to wire ticks ``(seq, symbol, price, volume, timestamp, time_str)``.
+    """Accepted frames (from :func:`split_rejects`) to wire ticks
+    ``(seq, symbol, price, volume, timestamp, time_str)``.
 
     ``timestamp`` stays epoch milliseconds; ``time_str`` is that instant's
     wall clock in ``zone`` to the second.
@@ -150,8 +173,8 @@ def normalize_trades(accepted: DataFrame, aliases: DataFrame, zone: str = "UTC")
     ticks = accepted.select(
         "seq",
         _text(F.col("s")).alias("raw_symbol"),
-        numbers.json_number(F.col("p")).alias("price"),
-        numbers.json_number(F.col("q")).alias("volume"),
+        "price",
+        "volume",
         F.try_variant_get(F.col("T"), "$", "bigint").alias("timestamp"),
     )
     named = map_symbols(ticks, aliases)
@@ -167,11 +190,11 @@ def decoded_from_wire(wire: DataFrame) -> DataFrame:
 
 def encode_ticks(wire: DataFrame) -> DataFrame:
     """Wire ticks as records ``(seq, key, value)``: the symbol as key and the
-    five tick fields as a JSON object, nulls written as null and NaN as NaN.
+    five tick fields as a JSON object, nulls written as null and NaN or the
+    infinities as the bare literals ``NaN``, ``Infinity`` and ``-Infinity``.
     """
     body = F.struct("symbol", "price", "volume", "timestamp", "time_str")
-    return wire.select(
-        "seq",
-        F.col("symbol").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
-    )
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # Spark quotes non-finite doubles; the two number fields get them bare.
+    bare = F.regexp_replace(text, r'"(price|volume)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    return wire.select("seq", F.col("symbol").alias("key"), bare.alias("value"))

@@ -102,10 +102,13 @@ def _ticks_sql() -> str:
     WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL AND (price IS NULL OR NOT isinf(price))"""
 
 
-def indicator_sql(period: int, order: str = '"timestamp", seq') -> str:
-    """Ticks with delta, avg_gain, avg_loss, rsi and signal over a ``period`` frame in ``order``."""
+def indicator_sql(period: int, order: str = '"timestamp", seq', ticks_sql: str | None = None) -> str:
+    """Ticks with delta, avg_gain, avg_loss, rsi and signal over a ``period`` frame in ``order``.
+
+    ``ticks_sql`` gives the ticks (one row per seq); the archive by default.
+    """
     return f"""
-    WITH t AS ({_ticks_sql()}),
+    WITH t AS ({ticks_sql or _ticks_sql()}),
     d AS (
       SELECT *, px - lag(px) OVER w AS delta, row_number() OVER w AS n
       FROM (SELECT *, CASE WHEN isnan(price) THEN NULL ELSE price END AS px FROM t)

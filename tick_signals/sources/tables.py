@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many tasks as the cluster has cores.
+
+    A small table in one file and row group scans as one or two tasks; for
+    per-row heavy work (JSON parsing) it is worth one shuffle to use every
+    core. Large inputs already scan as many splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_table(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -37,9 +50,19 @@ def read_frames(spark: SparkSession, source: str, streaming: bool = False, **opt
         df = stream_table(spark, source, "trade_frames", options.get("max_files_per_trigger"))
     else:
         df = read_table(spark, source, "trade_frames")
+        if options.get("spread", False):
+            df = spread(df.select("seq", "value"))
     return df.select("seq", "value")
 
 
+def read_messages(spark: SparkSession, source: str, streaming: bool = False, **options) -> DataFrame:
+    """Tick messages ``(seq, published_at, value)`` from a landed folder, declared schema."""
+    if streaming:
+        return stream_table(spark, source, "tick_messages", options.get("max_files_per_trigger"))
+    df = read_table(spark, source, "tick_messages")
+    return spread(df) if options.get("spread", False) else df
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
     """Records of a Kafka topic as ``(seq, value)``: offset and body.
 
