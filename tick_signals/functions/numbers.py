@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Not-a-number and infinities, any letter case, optional sign.
-SPECIAL_TEXT = r"^[+-]?(nan|inf|infinity)$"
+# Not-a-number and the infinities, any letter case, optional sign.
+NAN_TEXT = r"(?i)^[+-]?nan$"
+NEGATIVE_INFINITY_TEXT = r"(?i)^-(inf|infinity)$"
+POSITIVE_INFINITY_TEXT = r"(?i)^\+?(inf|infinity)$"
 # JSON number types as the variant type reports them.
 VARIANT_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*)$"
 VARIANT_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -19,6 +21,20 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def number_from_trimmed(t: Column) -> Column:
+    """:func:`number_from_text` for text that is already trimmed.
+
+    Give it a column computed once (not an expression), so the checks below
+    read it instead of recomputing it.
+    """
+    return (
+        F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+        .when(t.rlike(NAN_TEXT), F.lit(float("nan")))
+        .when(t.rlike(NEGATIVE_INFINITY_TEXT), F.lit(float("-inf")))
+        .when(t.rlike(POSITIVE_INFINITY_TEXT), F.lit(float("inf")))
+    )
+
+
 def number_from_text(text: Column) -> Column:
     """The nearest double to a decimal number written as text, else NULL.
 
@@ -27,14 +43,7 @@ def number_from_text(text: Column) -> Column:
     infinities; anything else that is not a plain decimal number (``''``,
     ``'abc'``, ``'1,2'``, hexadecimal, type suffixes) gives NULL.
     """
-    t = trimmed(text)
-    low = F.lower(t)
-    special = (
-        F.when(low.contains("nan"), F.lit(float("nan")))
-        .when(low.startswith("-"), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).when(low.rlike(SPECIAL_TEXT), special)
+    return number_from_trimmed(trimmed(text))
 
 
 def variant_type(v: Column) -> Column:
@@ -71,6 +80,21 @@ def json_number(v: Column, vtype: Column | None = None) -> Column:
     )
 
 
+def json_number_parts(v: Column, vtype: Column) -> tuple[Column, Column]:
+    """``(number, trimmed text)`` of a JSON value, for two-step parsing.
+
+    Project both as columns, then combine with :func:`json_number_from_parts`:
+    each costly step then runs once per row.
+    """
+    number = F.when(vtype.rlike(VARIANT_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
+    text = F.when(vtype == "STRING", trimmed(F.try_variant_get(v, "$", "string")))
+    return number, text
+
+
+def json_number_from_parts(number: Column, text: Column) -> Column:
+    return F.when(number.isNotNull(), number).otherwise(number_from_trimmed(text))
+
+
 def is_finite(x: Column) -> Column:
     """True for a number that is neither NaN nor infinite."""
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))

@@ -11,7 +11,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 DISPLAY_OFFSET = "+07:00"
 MICROS_PER_SECOND = 1_000_000
 
@@ -23,12 +28,12 @@ def event_time(ms: Column) -> Column:
 
 def utc_wall_clock_ms(ms: Column) -> Column:
     """Epoch milliseconds as the zone-free UTC wall clock."""
-    return F.timestamp_add("MILLISECOND", ms, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, epoch_ntz())
 
 
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP's UTC wall clock as a zone-free timestamp, to the microsecond."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())
 
 
 def offset_seconds(offset: str) -> int | None:

@@ -110,8 +110,15 @@ def is_other_channel(stream: Column) -> Column:
 
 def with_trade_fields(env: DataFrame) -> DataFrame:
     """Parsed frames plus ``price`` and ``volume`` as doubles (NULL when not numeric)."""
-    return env.withColumn("price", numbers.json_number(F.col("p"), F.col("p_type"))).withColumn(
-        "volume", numbers.json_number(F.col("q"), F.col("q_type"))
+    p_num, p_txt = numbers.json_number_parts(F.col("p"), F.col("p_type"))
+    q_num, q_txt = numbers.json_number_parts(F.col("q"), F.col("q_type"))
+    parts = env.select(
+        "*", p_num.alias("_p_num"), p_txt.alias("_p_txt"), q_num.alias("_q_num"), q_txt.alias("_q_txt")
+    )
+    return parts.select(
+        *env.columns,
+        numbers.json_number_from_parts(F.col("_p_num"), F.col("_p_txt")).alias("price"),
+        numbers.json_number_from_parts(F.col("_q_num"), F.col("_q_txt")).alias("volume"),
     )
 
 
@@ -183,6 +190,38 @@ def normalize_trades(accepted: DataFrame, aliases: DataFrame, zone: str = "UTC")
     )
 
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def triage_frames(frames: DataFrame, aliases: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Every trade frame once, as a wire tick or as a reject, in one pass.
+
+    Columns: seq, status (``accepted`` or ``rejected``), reason, value (kept
+    for rejects only), and the wire tick fields symbol, price, volume,
+    timestamp (epoch ms) and time_str (NULL for rejects). Written
+    partitioned by status it is both the ticks to score and the quarantine,
+    and the frames are parsed only once.
+    """
+    classified = classify_frames(frames)
+    accepted = F.col("reason").isNull()
+    fields = classified.select(
+        "seq",
+        F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
+        "reason",
+        F.when(~accepted, F.col("value")).alias("value"),
+        F.when(accepted, _text(F.col("s"))).alias("raw_symbol"),
+        F.when(accepted, F.col("price")).alias("price"),
+        F.when(accepted, F.col("volume")).alias("volume"),
+        F.when(accepted, F.try_variant_get(F.col("T"), "$", "bigint")).alias("timestamp"),
+    )
+    named = map_symbols(fields, aliases)
+    return named.select(
+        "seq", "status", "reason", "value", "symbol", "price", "volume", "timestamp",
+        times.time_text(F.col("timestamp"), zone).alias("time_str"),
+    )
+
+
 def decoded_from_wire(wire: DataFrame) -> DataFrame:
     """Wire ticks with ``timestamp`` as a TIMESTAMP, the shape scoring expects."""
     return wire.withColumn("timestamp", times.event_time(F.col("timestamp")))

@@ -26,21 +26,27 @@ def history_for(batch: DataFrame, stored: DataFrame, depth: int = HISTORY_DEPTH)
     return newest.join(views.active_symbols(batch), "symbol", "left_semi")
 
 
-def _order_key(df: DataFrame, is_new: bool) -> DataFrame:
+def _order_key(df: DataFrame, is_new: bool, order: str = "event") -> DataFrame:
     micros = F.unix_micros(F.col("timestamp"))
+    if order == "arrival":
+        key = F.col("seq") if is_new else micros
+        return df.withColumn("_new", F.lit(1 if is_new else 0)).withColumn("_order", key)
     if is_new:
         micros = micros + F.lit(_NEW_TICK_BASE)
     return df.withColumn("_order", micros)
 
 
-def prepend_history(batch: DataFrame, history: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def prepend_history(
+    batch: DataFrame, history: DataFrame, carry: tuple[str, ...] = (), order: str = "event"
+) -> DataFrame:
     """History rows then batch ticks, per symbol.
 
     Columns: symbol, seq, timestamp, price, is_new, ``_order`` and the batch
     columns named in ``carry`` (NULL on history rows). History rows have
     ``is_new`` false and NULL seq and sort by timestamp; the ticks follow by
     (timestamp, seq), however old they are. ``_order`` is that order as one
-    number, with seq as the tie-break.
+    number, with seq as the tie-break. With ``order="arrival"`` the ticks
+    follow by seq alone and the order is (``_new``, ``_order``, seq).
     """
     base = ("symbol", "seq", "timestamp", "price")
     carry = tuple(c for c in carry if c not in base)
@@ -55,8 +61,9 @@ def prepend_history(batch: DataFrame, history: DataFrame, carry: tuple[str, ...]
             *[F.lit(None).cast(new_schema[c]).alias(c) for c in carry],
         ),
         is_new=False,
+        order=order,
     )
-    new = _order_key(batch.select(*base, F.lit(True).alias("is_new"), *carry), is_new=True)
+    new = _order_key(batch.select(*base, F.lit(True).alias("is_new"), *carry), is_new=True, order=order)
     return hist.unionByName(new)
 
 
@@ -81,15 +88,22 @@ def score_increment(
     history: DataFrame,
     period: int = indicators.PIPELINE_PERIOD,
     rows_per_segment: int | None = segments.DEFAULT_ROWS_PER_SEGMENT,
+    order: str = "event",
 ) -> DataFrame:
     """New ticks only, scored over stored history followed by the batch.
 
     History prices count as ticks: the first new tick's change uses the last
-    stored price. Returns the batch columns plus ``rsi`` and ``signal``.
+    stored price. The batch follows in (timestamp, seq) order, or with
+    ``order="arrival"`` in seq order as a stream receives it. Returns the
+    batch columns plus ``rsi`` and ``signal``.
     """
     if period > HISTORY_DEPTH:
         raise ValueError("history depth must be at least the RSI period")
-    seq_ = prepend_history(batch, history, carry=tuple(batch.columns))
-    scored = indicators.with_rsi(seq_, period=period, order=("_order", "seq"), rows_per_segment=rows_per_segment)
+    seq_ = prepend_history(batch, history, carry=tuple(batch.columns), order=order)
+    if order == "arrival":
+        cols, rows_per_segment = ("_new", "_order", "seq"), None
+    else:
+        cols = ("_order", "seq")
+    scored = indicators.with_rsi(seq_, period=period, order=cols, rows_per_segment=rows_per_segment)
     new = scored.where(F.col("is_new")).select(*batch.columns, "rsi")
     return signals.with_signal(new)

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tick_signals.session import shared_dir
 
 SEGMENT = "_segment"
 CONTEXT = "_context"
@@ -78,12 +77,12 @@ def split_keys(
         .where(F.col("_n") > F.lit(rows_per_segment))
         .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_nseg"), "_lo", "_hi")
     )
-    # The split keys are few (at most rows / rows_per_segment); materialise
-    # them once, then broadcast them only when their count allows it.
-    shared_dir(df.sparkSession)
-    stats = stats.checkpoint(eager=True)
+    # The split keys are few (at most rows / rows_per_segment); keep them
+    # once, then broadcast them only when their count allows it.
+    stats = stats.persist()
     n_split = stats.count()
     if n_split == 0:
+        stats.unpersist()
         return plain, False
     bounds = F.broadcast(stats) if n_split <= MAX_BROADCAST_KEYS else stats
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nseg")

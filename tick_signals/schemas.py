@@ -5,15 +5,13 @@ or a changed writer fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
-    BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
     TimestampType,
 )
 
@@ -72,10 +70,10 @@ STREAM_SCORED = _schema(
 )
 
 # Per-symbol state carried across micro-batches by the stateful scorer:
-# the last prices (NaN for missing), how many ticks were seen (capped), and
-# the highest seq processed.
+# the last prices (NaN for missing), how many ticks were seen (capped at the
+# period), and the highest seq processed.
 STREAM_STATE = _schema(
-    ("prices", StringType()),
+    ("prices", ArrayType(DoubleType())),
     ("seen", LongType()),
     ("last_seq", LongType()),
 )
@@ -87,19 +85,3 @@ TABLES = {
     "market_signals": SIGNALS,
     "symbol_aliases": SYMBOL_ALIASES,
 }
-
-__all__ = [
-    "TRADE_FRAMES",
-    "TICK_MESSAGES",
-    "TICKS",
-    "WIRE_TICK",
-    "SIGNALS",
-    "SYMBOL_ALIASES",
-    "TICK_RECORDS",
-    "STREAM_SCORED",
-    "STREAM_STATE",
-    "TABLES",
-    "BooleanType",
-    "IntegerType",
-    "TimestampNTZType",
-]

@@ -50,7 +50,7 @@ def publish_records(
 
 def read_records(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
     """Records written to a folder, read back with their declared schema."""
-    return spark.read.schema(schemas.TICK_RECORDS).format(fmt).load(sink)
+    return spark.read.schema(schemas.TICK_RECORDS).format(fmt).load(sink).select("seq", "key", "value")
 
 
 def records_stream(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:

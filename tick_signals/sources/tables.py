@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tick_signals import schemas
+from tick_signals.session import is_dir
 
 
 def table_path(base: str, name: str) -> str:
@@ -41,7 +42,11 @@ def stream_table(
     reader = spark.readStream.schema(schemas.TABLES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    # A table landed as a single file: watch its folder for that name only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def read_frames(spark: SparkSession, source: str, streaming: bool = False, **options) -> DataFrame:
