@@ -36,7 +36,7 @@ def timed_ticks(spark: SparkSession, symbol: str, points: list[tuple[int, float]
     rows = []
     for i, (second, price) in enumerate(points):
         ts = EPOCH + dt.timedelta(seconds=second)
-        rows.append((start_seq + i, symbol, price, 1.0, ts, ts.strftime("%Y-%m-%d %H:%M:%S")))
+        rows.append((start_seq + i, symbol, float(price), 1.0, ts, ts.strftime("%Y-%m-%d %H:%M:%S")))
     return spark.createDataFrame(rows, schemas.TICKS)
 
 

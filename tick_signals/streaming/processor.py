@@ -49,6 +49,14 @@ def history_before(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/history/{earlier[-1]}")
 
 
+def score_batch(
+    accepted: DataFrame, previous: DataFrame, period: int = 6, depth: int = history.HISTORY_DEPTH
+) -> DataFrame:
+    """Accepted ticks of one batch scored in arrival order after their symbols' history."""
+    seeds = history.history_for(accepted, previous, depth)
+    return history.score_increment(accepted, seeds, period=period, order="arrival")
+
+
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -67,8 +75,7 @@ def process_batch(
         rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}")
         accepted = decoded.where("reason IS NULL").select("seq", "symbol", "price", "volume", "timestamp", "time_str")
         previous = history_before(spark, work, batch_id)
-        seeds = history.history_for(accepted, previous, depth)
-        scored = history.score_increment(accepted, seeds, period=period, order="arrival").persist()
+        scored = score_batch(accepted, previous, period, depth).persist()
         try:
             st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, run_id=f"batch-{batch_id}")
             # The next batch's history: newest rows of the old history with
