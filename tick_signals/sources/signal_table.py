@@ -1,9 +1,10 @@
 """The signal table: BUY/SELL/HOLD per (symbol, timestamp).
 
-Stored as Parquet laid out by symbol, so reads by symbol prune whole folders.
-Writes are upserts: the new rows of a batch replace stored rows with their key
-and every other stored row stays. Only the symbols a batch touches are read
-and rewritten (dynamic partition overwrite), and the merge is a keyed
+Stored as Parquet laid out by symbol and UTC day, so reads by symbol prune
+whole folders and a write touches only the days it changes. Writes are
+upserts: the new rows of a batch replace stored rows with their key and every
+other stored row stays. Only the (symbol, day) folders a batch touches are
+read and rewritten (dynamic partition overwrite), and the merge is a keyed
 aggregate, so replaying a batch gives the same table.
 
 This table has one writer at a time; a store with native upserts (the
@@ -19,26 +20,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals import schemas
+from tick_signals.functions import times
 from tick_signals.session import path_exists, run_dir
 
 KEY = ("symbol", "timestamp")
 COLUMNS = ("symbol", "timestamp", "price", "signal")
+STORED_SCHEMA = "symbol STRING, timestamp TIMESTAMP, price DOUBLE, signal STRING, day DATE"
 
 
 def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.SIGNALS)
 
 
+def with_day(df: DataFrame) -> DataFrame:
+    """Adds ``day``: the UTC calendar day of ``timestamp`` (the storage folder)."""
+    return df.withColumn("day", times.utc_wall_clock(F.col("timestamp")).cast("date"))
+
+
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (
-        df.select(*COLUMNS)
+        with_day(df.select(*COLUMNS))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
+        .partitionBy("symbol", "day")
         .parquet(path)
     )
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows with their ``day`` folder (NULL for a table not laid out by day)."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def ensure_signal_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> str:
     """Create the table at ``path`` if it is absent; existing rows are untouched.
 
@@ -57,7 +70,7 @@ def read_signals(
     columns: Sequence[str] = COLUMNS,
 ) -> DataFrame:
     """Rows of the table, optionally for some symbols only; an empty result is normal."""
-    df = spark.read.schema(schemas.SIGNALS).parquet(path)
+    df = _read_stored(spark, path)
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     return df.select(*columns)
@@ -82,15 +95,15 @@ def merge_signals(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def upsert_signals(spark: SparkSession, updates: DataFrame, path: str, run_id: str | None = None) -> str:
     """Upsert scored rows ``(symbol, timestamp, price, signal, seq)`` into the table at ``path``.
 
-    Only the touched symbols are read and rewritten. The merged rows are
+    Only the touched (symbol, day) folders are read and rewritten. The merged rows are
     first staged under the run's folder so that the overwrite never reads
     its own target; a retry with the same ``run_id`` restages and writes the
     same rows, so the result does not depend on how often it ran.
     """
     ensure_signal_table(spark, path)
-    touched = updates.select("symbol").distinct()
-    stored = read_signals(spark, path).join(touched, "symbol", "left_semi")
+    touched = with_day(updates).select("symbol", "day").distinct()
+    stored = _read_stored(spark, path).join(touched, ["symbol", "day"], "left_semi").select(*COLUMNS)
     stage = f"{run_dir(spark, 'signal-upsert', run_id)}/staged"
     _write(merge_signals(stored, updates), stage)
-    _write(spark.read.schema(schemas.SIGNALS).parquet(stage), path)
+    _write(_read_stored(spark, stage), path)
     return path
