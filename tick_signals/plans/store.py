@@ -33,7 +33,7 @@ def signal_upsert(spark: SparkSession, base: str, run_id: str | None = None) ->
     work = run_dir(spark, "signal-upsert-job", run_id)
     table = _seeded_table(spark, base, work)
     scored = signals.score_ticks(read_table(spark, base, "trade_ticks"))
-    st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, run_id=run_id)
+    st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, stage=f"{work}/upsert")
     return st.read_signals(spark, table)
 
 
@@ -84,7 +84,7 @@ def backfill_from_ticks(
         history.history_for(batch, st.read_signals(spark, table), depth).write.mode("overwrite").parquet(frozen)
     hist = spark.read.schema("symbol STRING, timestamp TIMESTAMP, price DOUBLE").parquet(frozen)
     scored = history.score_increment(batch, hist, period=period)
-    st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, run_id=run_id)
+    st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, stage=f"{work}/upsert")
     return table
 
 

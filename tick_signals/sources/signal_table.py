@@ -1,11 +1,13 @@
 """The signal table: BUY/SELL/HOLD per (symbol, timestamp).
 
-Stored as Parquet laid out by symbol and UTC day, so reads by symbol prune
-whole folders and a write touches only the days it changes. Writes are
-upserts: the new rows of a batch replace stored rows with their key and every
-other stored row stays. Only the (symbol, day) folders a batch touches are
-read and rewritten (dynamic partition overwrite), and the merge is a keyed
-aggregate, so replaying a batch gives the same table.
+Stored as Parquet in one folder per UTC day, and inside a day laid out by
+symbol: files are range-partitioned and sorted by (symbol, timestamp), so a
+read of some symbols skips the row groups of all others by their min/max
+statistics. Writes are upserts: the new rows of a batch replace stored rows
+with their key and every other stored row stays. Only the days a batch
+touches are read and rewritten (dynamic partition overwrite), and the merge
+is a keyed aggregate, so replaying a batch gives the same table. Day folders
+keep the folder count independent of the number of symbols.
 
 This table has one writer at a time; a store with native upserts (the
 Cassandra connector, a lakehouse table) is the choice for many writers or
@@ -38,11 +40,18 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows into day folders, replacing only the days present.
+
+    Rows are range-partitioned by (day, symbol, timestamp): each task writes
+    a contiguous run of one day's symbols, a hot symbol's day is spread over
+    several tasks, and every file is sorted by symbol and time.
+    """
+    laid_out = with_day(df.select(*COLUMNS)).repartitionByRange("day", "symbol", "timestamp")
     (
-        with_day(df.select(*COLUMNS))
+        laid_out.sortWithinPartitions("day", "symbol", "timestamp")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", "day")
+        .partitionBy("day")
         .parquet(path)
     )
 
@@ -92,18 +101,22 @@ def merge_signals(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("symbol", "timestamp", "_w.price", "_w.signal")
 
 
-def upsert_signals(spark: SparkSession, updates: DataFrame, path: str, run_id: str | None = None) -> str:
+def upsert_signals(
+    spark: SparkSession, updates: DataFrame, path: str, stage: str | None = None, run_id: str | None = None
+) -> str:
     """Upsert scored rows ``(symbol, timestamp, price, signal, seq)`` into the table at ``path``.
 
-    Only the touched (symbol, day) folders are read and rewritten. The merged rows are
-    first staged under the run's folder so that the overwrite never reads
-    its own target; a retry with the same ``run_id`` restages and writes the
-    same rows, so the result does not depend on how often it ran.
+    Only the touched day folders are read and rewritten. The merged
+    folders are first staged under ``stage`` so that the overwrite never reads
+    its own target. A retry of the same upsert (same ``stage``) that finds a
+    complete staged copy writes it again instead of merging with a table its
+    first attempt may have half replaced; without one it merges afresh.
     """
     ensure_signal_table(spark, path)
-    touched = with_day(updates).select("symbol", "day").distinct()
-    stored = _read_stored(spark, path).join(touched, ["symbol", "day"], "left_semi").select(*COLUMNS)
-    stage = f"{run_dir(spark, 'signal-upsert', run_id)}/staged"
-    _write(merge_signals(stored, updates), stage)
+    stage = stage or f"{run_dir(spark, 'signal-upsert', run_id)}/staged"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        touched = with_day(updates).select("day").distinct()
+        stored = _read_stored(spark, path).join(touched, "day", "left_semi").select(*COLUMNS)
+        _write(merge_signals(stored, updates), stage)
     _write(_read_stored(spark, stage), path)
     return path

@@ -77,7 +77,7 @@ def process_batch(
         previous = history_before(spark, work, batch_id)
         scored = score_batch(accepted, previous, period, depth).persist()
         try:
-            st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, run_id=f"batch-{batch_id}")
+            st.upsert_signals(spark, scored.select(*st.COLUMNS, "seq"), table, stage=f"{work}/upserts/batch={batch_id}")
             # The next batch's history: newest rows of the old history with
             # this batch's rows upserted over it.
             merged = st.merge_signals(
