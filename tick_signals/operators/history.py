@@ -26,14 +26,19 @@ def history_for(batch: DataFrame, stored: DataFrame, depth: int = HISTORY_DEPTH)
     return newest.join(views.active_symbols(batch), "symbol", "left_semi")
 
 
+# Column on which a hot symbol's sequence is cut into parallel segments: the
+# new ticks' own order value, NULL on history rows (they all come first).
+SPLIT = "_split"
+
+
 def _order_key(df: DataFrame, is_new: bool, order: str = "event") -> DataFrame:
     micros = F.unix_micros(F.col("timestamp"))
     if order == "arrival":
         key = F.col("seq") if is_new else micros
-        return df.withColumn("_new", F.lit(1 if is_new else 0)).withColumn("_order", key)
-    if is_new:
-        micros = micros + F.lit(_NEW_TICK_BASE)
-    return df.withColumn("_order", micros)
+        out = df.withColumn("_new", F.lit(1 if is_new else 0)).withColumn("_order", key)
+    else:
+        out = df.withColumn("_order", micros + F.lit(_NEW_TICK_BASE) if is_new else micros)
+    return out.withColumn(SPLIT, F.col("_order") if is_new else F.lit(None).cast("long"))
 
 
 def prepend_history(
@@ -47,6 +52,8 @@ def prepend_history(
     (timestamp, seq), however old they are. ``_order`` is that order as one
     number, with seq as the tie-break. With ``order="arrival"`` the ticks
     follow by seq alone and the order is (``_new``, ``_order``, seq).
+    ``_split`` is ``_order`` on ticks and NULL on history, the column on
+    which hot symbols are cut into segments.
     """
     base = ("symbol", "seq", "timestamp", "price")
     carry = tuple(c for c in carry if c not in base)
@@ -78,7 +85,7 @@ def history_union(
     """
     seq_ = prepend_history(batch, history)
     numbered = segments.number_in_order(
-        seq_, "symbol", ("_order", "seq"), "position", rows_per_segment, drop_copies_of="seq"
+        seq_, "symbol", ("_order", "seq"), "position", rows_per_segment, drop_copies_of="seq", split_on=SPLIT
     )
     return numbered.select("symbol", "position", "seq", "timestamp", "price", "is_new")
 
@@ -100,10 +107,7 @@ def score_increment(
     if period > HISTORY_DEPTH:
         raise ValueError("history depth must be at least the RSI period")
     seq_ = prepend_history(batch, history, carry=tuple(batch.columns), order=order)
-    if order == "arrival":
-        cols, rows_per_segment = ("_new", "_order", "seq"), None
-    else:
-        cols = ("_order", "seq")
-    scored = indicators.with_rsi(seq_, period=period, order=cols, rows_per_segment=rows_per_segment)
+    cols = ("_new", "_order", "seq") if order == "arrival" else ("_order", "seq")
+    scored = indicators.with_rsi(seq_, period=period, order=cols, rows_per_segment=rows_per_segment, split_on=SPLIT)
     new = scored.where(F.col("is_new")).select(*batch.columns, "rsi")
     return signals.with_signal(new)

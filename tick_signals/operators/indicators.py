@@ -55,13 +55,16 @@ def sequence_indicators(
     order: str | Sequence[str] = "event",
     key: str = "symbol",
     rows_per_segment: int | None = segments.DEFAULT_ROWS_PER_SEGMENT,
+    split_on: str | None = None,
 ) -> DataFrame:
     """Ticks plus ``delta``, ``avg_gain``, ``avg_loss`` and ``rsi``, one row per distinct seq.
 
     ``ticks`` needs ``key``, ``seq``, ``price`` and the order columns; rows
     sharing a seq are copies and count once. The frame is the tick and the
     ``period - 1`` before it in ``order`` within its key. Unused outputs are
-    pruned by the optimizer.
+    pruned by the optimizer. Keys with more than ``rows_per_segment`` rows
+    are scored in parallel segments cut on ``split_on`` (see
+    :func:`segments.split_keys`).
     """
     if period < 1:
         raise ValueError("period must be at least 1")
@@ -69,7 +72,7 @@ def sequence_indicators(
     if cols[-1] != "seq":
         cols = (*cols, "seq")
     base = ticks.withColumn("_price", missing_as_null(F.col("price")))
-    split = segments.segment_keys(base, key, cols, context=period, rows_per_segment=rows_per_segment)
+    split = segments.segment_keys(base, key, cols, period, rows_per_segment, split_on)
     w = segments.segment_window(key, cols)
     # Copies of one record sort next to each other; keep the first.
     unique = (

@@ -8,9 +8,12 @@ contiguous segments computed in parallel, as long as every segment also sees
 the ``context`` rows that precede it.
 
 Only keys with more than ``rows_per_segment`` rows are split. Each is cut into
-equal ranges of its first order column; a segment receives copies of the last
-``context`` rows before it (they may come from several earlier segments when
-those are sparse), flagged so they can be dropped after the window.
+ranges of a split column (by default the first order column) holding about
+equal numbers of rows, placed by approximate quantiles of the key; a segment
+receives copies of the last ``context`` rows before it (they may come from
+several earlier segments when those are sparse), flagged so they can be
+dropped after the window. Rows whose split value is NULL go to the first
+segment, as NULLs sort first in an ascending window.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ CONTEXT = "_context"
 DEFAULT_ROWS_PER_SEGMENT = 2_000_000
 # Above this many split keys the segment bounds are joined by shuffle, not broadcast.
 MAX_BROADCAST_KEYS = 200_000
+# Quantiles per split key that place the segment cuts (a power of two), and
+# the accuracy of their approximation (relative rank error 1 / accuracy).
+QUANTILES = 64
+QUANTILE_ACCURACY = 10_000
 
 
 def _split_value(df: DataFrame, name: str) -> Column:
@@ -46,9 +53,10 @@ def segment_keys(
     order: Sequence[str],
     context: int,
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+    split_on: str | None = None,
 ) -> DataFrame:
     """See :func:`split_keys`; returns only the DataFrame."""
-    return split_keys(df, key, order, context, rows_per_segment)[0]
+    return split_keys(df, key, order, context, rows_per_segment, split_on)[0]
 
 
 def split_keys(
@@ -57,6 +65,7 @@ def split_keys(
     order: Sequence[str],
     context: int,
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+    split_on: str | None = None,
 ) -> tuple[DataFrame, bool]:
     """``df`` plus ``_segment`` and ``_context``, with context copies for split keys.
 
@@ -65,33 +74,66 @@ def split_keys(
     as the unsplit window would. Rows equal in all of ``order`` are treated as
     one position, so exact copies travel together. The flag tells whether
     any key was split.
+
+    ``split_on`` (default: the first of ``order``) is the column whose value
+    ranges become segments. Within a key it must not decrease along
+    ``order``, and it may be NULL only on rows that come before every
+    non-NULL one; those rows join the first segment. A leading block of a
+    few rows (stored history ahead of new ticks, say) is kept out of the
+    ranges that way, so the rows after it still spread evenly.
     """
     plain = df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(CONTEXT, F.lit(False))
     if not rows_per_segment:
         return plain, False
-    split_col = order[0]
+    split_col = split_on or order[0]
     sv = _split_value(df, split_col)
-    stats = (
+    counts = (
         df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(sv).alias("_lo"), F.max(sv).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(rows_per_segment))
-        .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_nseg"), "_lo", "_hi")
+        .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_nseg"))
     )
-    # The split keys are few (at most rows / rows_per_segment); keep them
+    # The split keys are few (at most rows / rows_per_segment); count them
     # once, then broadcast them only when their count allows it.
-    stats = stats.persist()
-    n_split = stats.count()
+    counts = counts.persist()
+    n_split = counts.count()
     if n_split == 0:
-        stats.unpersist()
+        counts.unpersist()
         return plain, False
-    bounds = F.broadcast(stats) if n_split <= MAX_BROADCAST_KEYS else stats
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nseg")
-    offset = (sv - F.col("_lo")).cast("double")
-    tagged = (
-        df.join(bounds, key, "left")
-        .withColumn(SEGMENT, F.when(F.col("_nseg").isNull(), F.lit(0)).otherwise(F.floor(offset / width)).cast("long"))
-        .withColumn(CONTEXT, F.lit(False))
+
+    def small(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if n_split <= MAX_BROADCAST_KEYS else d
+
+    # Approximate quantiles of each split key's values, from the split keys'
+    # rows only: cutting at quantiles keeps segments even when a few values
+    # lie far from the rest (a bad clock, a gap in the sequence).
+    grid = (
+        df.select(key, sv.alias("_sv"))
+        .join(small(counts.select(key)), key, "left_semi")
+        .groupBy(key)
+        .agg(F.percentile_approx("_sv", [i / QUANTILES for i in range(QUANTILES + 1)], QUANTILE_ACCURACY).alias("_q"))
     )
+    bounds = small(counts.join(grid, key))
+    tagged = df.join(bounds, key, "left").withColumn("_sv", sv)
+    # Binary search for the quantile interval holding the value, one step
+    # per projection so each step reads the last one instead of repeating it.
+    tagged = tagged.withColumn("_g", F.lit(0))
+    step = QUANTILES // 2
+    while step >= 1:
+        probe = F.element_at(F.col("_q"), F.col("_g") + F.lit(step + 1))
+        tagged = tagged.withColumn("_g", F.col("_g") + F.when(probe <= F.col("_sv"), F.lit(step)).otherwise(F.lit(0)))
+        step //= 2
+    lo = F.element_at(F.col("_q"), F.col("_g") + F.lit(1)).cast("double")
+    hi = F.element_at(F.col("_q"), F.col("_g") + F.lit(2)).cast("double")
+    inside = F.when(hi > lo, (F.col("_sv").cast("double") - lo) / (hi - lo)).otherwise(F.lit(0.0))
+    # Position of the value in the key's distribution, 0 to 1, never
+    # decreasing with the value; equal values share a segment.
+    rank = (F.col("_g") + F.least(F.greatest(inside, F.lit(0.0)), F.lit(1.0))) / F.lit(float(QUANTILES))
+    segment = F.least(F.floor(rank * F.col("_nseg")), F.col("_nseg") - F.lit(1))
+    tagged = tagged.withColumn(
+        SEGMENT,
+        F.when(F.col("_nseg").isNull(), F.lit(0)).otherwise(F.coalesce(segment, F.lit(0))).cast("long"),
+    ).withColumn(CONTEXT, F.lit(False))
     cols = df.columns
     hot = tagged.where(F.col("_nseg").isNotNull()).select(*cols, SEGMENT)
     # The last `context` positions of every segment of a split key; the
@@ -129,6 +171,7 @@ def number_in_order(
     out: str = "position",
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
     drop_copies_of: str | None = None,
+    split_on: str | None = None,
 ) -> DataFrame:
     """Adds ``out``: 1, 2, ... per key in ``order``, with no gaps.
 
@@ -137,7 +180,7 @@ def number_in_order(
     per segment and shifted by the row counts of its earlier segments, a
     small aggregate, so no task holds a whole hot key.
     """
-    split, was_split = split_keys(df, key, order, context=0, rows_per_segment=rows_per_segment)
+    split, was_split = split_keys(df, key, order, context=0, rows_per_segment=rows_per_segment, split_on=split_on)
     w = segment_window(key, order)
     if drop_copies_of:
         copy = F.lag(drop_copies_of).over(w) == F.col(drop_copies_of)

@@ -14,13 +14,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a filesystem every executor reaches (HDFS, S3,
-    ...). The session owner sets it; only when it is unset (a local test
-    session) do we pick a temporary folder and record it in the session.
+    ...). The session owner sets it; only when it is unset in a local-mode
+    session (tests, a laptop) do we pick a temporary folder and record it in
+    the session. A cluster session without it is an error: a folder on the
+    driver's disk would not survive the loss of a machine.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         import tempfile
 
         path = tempfile.mkdtemp(prefix="tick-signals-")
