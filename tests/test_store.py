@@ -55,6 +55,29 @@ def test_upsert_replaces_keys_and_replays_idempotently(spark, tmp_path):
     assert st.read_signals(spark, path, symbols=["A/B"]).count() == 1
 
 
+def test_upsert_reads_only_the_days_it_touches(spark, tmp_path):
+    import datetime as dt
+
+    path = str(tmp_path / "signals")
+    other_day = EPOCH - dt.timedelta(days=3)
+    stored = spark.createDataFrame(
+        [("A", EPOCH, 1.0, "BUY"), ("A", other_day, 7.0, "SELL")], schemas.SIGNALS
+    )
+    st.ensure_signal_table(spark, path, seed=stored)
+    untouched = [d for d in os.listdir(path) if d.startswith("day=") and d != f"day={EPOCH.date()}"]
+    assert untouched == [f"day={other_day.date()}"]
+    # An unreadable file made up for the test: any read of that day fails.
+    with open(os.path.join(path, untouched[0], "broken.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    updates = spark.createDataFrame(
+        [("A", EPOCH, 2.0, "HOLD", 1), ("B", EPOCH, 3.0, "SELL", 2)],
+        "symbol STRING, timestamp TIMESTAMP, price DOUBLE, signal STRING, seq BIGINT",
+    )
+    st.upsert_signals(spark, updates, path)
+    today = spark.read.parquet(os.path.join(path, f"day={EPOCH.date()}"))
+    assert sorted((r.symbol, r.price, r.signal) for r in today.collect()) == [("A", 2.0, "HOLD"), ("B", 3.0, "SELL")]
+
+
 def test_backfill_retry_reads_the_table_before_its_first_attempt(spark):
     base = os.path.join(data_root(), "sf0.001")
     first = _rows(store.signal_backfill(spark, base, run_id="retry-test"))

@@ -16,14 +16,15 @@ second-by-second commits.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals import schemas
 from tick_signals.functions import times
-from tick_signals.session import path_exists, run_dir
+from tick_signals.session import list_names, path_exists, run_dir
 
 KEY = ("symbol", "timestamp")
 COLUMNS = ("symbol", "timestamp", "price", "signal")
@@ -101,22 +102,56 @@ def merge_signals(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("symbol", "timestamp", "_w.price", "_w.signal")
 
 
+UPDATES_SCHEMA = "symbol STRING, timestamp TIMESTAMP, price DOUBLE, signal STRING, seq BIGINT, day DATE"
+_DAY_FOLDER = "day="
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _staged_days(spark: SparkSession, folder: str) -> Column | None:
+    """A filter on ``day`` for the day folders under ``folder``; None when there are none.
+
+    Listing folders reads no data. The list is bounded by the calendar days
+    the updates span, and as literals it prunes the table's folders when the
+    query is planned.
+    """
+    names = [n[len(_DAY_FOLDER):] for n in list_names(spark, folder) if n.startswith(_DAY_FOLDER)]
+    if not names:
+        return None
+    dates = [dt.date.fromisoformat(n) for n in names if n != _NULL_FOLDER]
+    cond = F.col("day").isin(dates)
+    if _NULL_FOLDER in names:
+        cond = cond | F.col("day").isNull()
+    return cond
+
+
 def upsert_signals(
     spark: SparkSession, updates: DataFrame, path: str, stage: str | None = None, run_id: str | None = None
 ) -> str:
     """Upsert scored rows ``(symbol, timestamp, price, signal, seq)`` into the table at ``path``.
 
-    Only the touched day folders are read and rewritten. The merged
-    folders are first staged under ``stage`` so that the overwrite never reads
-    its own target. A retry of the same upsert (same ``stage``) that finds a
-    complete staged copy writes it again instead of merging with a table its
-    first attempt may have half replaced; without one it merges afresh.
+    Three steps, each written under ``stage``: the updates by day (so the
+    work that produced them runs once), then the merge of those days with
+    the stored rows of the same days only (the day folders are listed and
+    given to the read as literals, so no other day is scanned), then the
+    overwrite of those days in the table. The overwrite never reads its own
+    target. A retry of the same upsert (same ``stage``) reuses every step
+    that completed; in particular a complete merge is written again instead
+    of merging with a table its first attempt may have half replaced.
     """
     ensure_signal_table(spark, path)
     stage = stage or f"{run_dir(spark, 'signal-upsert', run_id)}/staged"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        touched = with_day(updates).select("day").distinct()
-        stored = _read_stored(spark, path).join(touched, "day", "left_semi").select(*COLUMNS)
-        _write(merge_signals(stored, updates), stage)
-    _write(_read_stored(spark, stage), path)
+    staged_updates, merged = f"{stage}/updates", f"{stage}/merged"
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        if not path_exists(spark, f"{staged_updates}/_SUCCESS"):
+            # Rows grouped by day before the write, with adaptive execution
+            # splitting a hot day over several tasks and merging tiny ones.
+            rows = with_day(updates.select(*COLUMNS, "seq")).hint("rebalance", "day")
+            rows.write.mode("overwrite").partitionBy("day").parquet(staged_updates)
+        days = _staged_days(spark, staged_updates)
+        if days is None:
+            return path
+        news = spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates)
+        stored = _read_stored(spark, path).where(days).select(*COLUMNS)
+        _write(merge_signals(stored, news), merged)
+    _write(_read_stored(spark, merged), path)
     return path
