@@ -57,6 +57,16 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def _stage(df: DataFrame, path: str) -> None:
+    """Write rows with a ``day`` into day folders of a staging copy.
+
+    Rows are grouped by day before the write, with adaptive execution
+    splitting a hot day over several tasks and merging tiny ones; the sorted
+    layout is left to the final write into the table.
+    """
+    df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows with their ``day`` folder (NULL for a table not laid out by day)."""
     return spark.read.schema(STORED_SCHEMA).parquet(path)
@@ -143,15 +153,12 @@ def upsert_signals(
     staged_updates, merged = f"{stage}/updates", f"{stage}/merged"
     if not path_exists(spark, f"{merged}/_SUCCESS"):
         if not path_exists(spark, f"{staged_updates}/_SUCCESS"):
-            # Rows grouped by day before the write, with adaptive execution
-            # splitting a hot day over several tasks and merging tiny ones.
-            rows = with_day(updates.select(*COLUMNS, "seq")).hint("rebalance", "day")
-            rows.write.mode("overwrite").partitionBy("day").parquet(staged_updates)
+            _stage(with_day(updates.select(*COLUMNS, "seq")), staged_updates)
         days = _staged_days(spark, staged_updates)
         if days is None:
             return path
         news = spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates)
         stored = _read_stored(spark, path).where(days).select(*COLUMNS)
-        _write(merge_signals(stored, news), merged)
+        _stage(with_day(merge_signals(stored, news)), merged)
     _write(_read_stored(spark, merged), path)
     return path
