@@ -93,3 +93,17 @@ def test_far_outlier_does_not_gather_a_hot_symbol_in_one_segment(spark):
     a = {r.seq: r.rsi for r in whole}
     b = {r.seq: r.rsi for r in cut}
     assert a.keys() == b.keys() and all(_close(a[k], b[k]) for k in a)
+
+
+def test_a_record_copied_many_times_is_kept_once_before_the_window(spark):
+    df = ticks(spark, {"hot": [float(10 + (i * 37) % 11) for i in range(300)], "cold": [1.0, 2.0, 1.0]})
+    # One record landed 600 more times, as a replaying source would.
+    copied = df.where(F.col("seq") == 151)
+    many = df.unionByName(copied.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(600)))).drop("_n"))
+    split = segments.segment_keys(many, "symbol", ("timestamp", "seq"), 6, rows_per_segment=40, copies_of="seq")
+    own = split.where(~F.col(segments.CONTEXT) & (F.col("symbol") == "hot"))
+    assert own.count() == 300
+    assert max(r["count"] for r in own.groupBy(segments.SEGMENT).count().collect()) <= 80
+    whole = {r.seq: r.rsi for r in indicators.sequence_indicators(df, period=6, rows_per_segment=None).collect()}
+    cut = {r.seq: r.rsi for r in indicators.sequence_indicators(many, period=6, rows_per_segment=40).collect()}
+    assert whole.keys() == cut.keys() and all(_close(whole[k], cut[k]) for k in whole)

@@ -72,7 +72,7 @@ def sequence_indicators(
     if cols[-1] != "seq":
         cols = (*cols, "seq")
     base = ticks.withColumn("_price", missing_as_null(F.col("price")))
-    split = segments.segment_keys(base, key, cols, period, rows_per_segment, split_on)
+    split = segments.segment_keys(base, key, cols, period, rows_per_segment, split_on, copies_of="seq")
     w = segments.segment_window(key, cols)
     # Copies of one record sort next to each other; keep the first.
     unique = (

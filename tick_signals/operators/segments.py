@@ -54,9 +54,10 @@ def segment_keys(
     context: int,
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
     split_on: str | None = None,
+    copies_of: str | None = None,
 ) -> DataFrame:
     """See :func:`split_keys`; returns only the DataFrame."""
-    return split_keys(df, key, order, context, rows_per_segment, split_on)[0]
+    return split_keys(df, key, order, context, rows_per_segment, split_on, copies_of)[0]
 
 
 def split_keys(
@@ -66,6 +67,7 @@ def split_keys(
     context: int,
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
     split_on: str | None = None,
+    copies_of: str | None = None,
 ) -> tuple[DataFrame, bool]:
     """``df`` plus ``_segment`` and ``_context``, with context copies for split keys.
 
@@ -81,6 +83,12 @@ def split_keys(
     non-NULL one; those rows join the first segment. A leading block of a
     few rows (stored history ahead of new ticks, say) is kept out of the
     ranges that way, so the rows after it still spread evenly.
+
+    With ``copies_of``, rows of split keys that are equal in that column (and
+    not NULL there) are copies of one record and are kept once, by an
+    aggregate that drops copies before its shuffle. Copies share their order
+    values and so a segment; without this, a record copied a huge number of
+    times would still gather in one task.
     """
     plain = df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(CONTEXT, F.lit(False))
     if not rows_per_segment:
@@ -134,6 +142,10 @@ def split_keys(
         SEGMENT,
         F.when(F.col("_nseg").isNull(), F.lit(0)).otherwise(F.coalesce(segment, F.lit(0))).cast("long"),
     ).withColumn(CONTEXT, F.lit(False))
+    if copies_of:
+        is_copy_candidate = F.col("_nseg").isNotNull() & F.col(copies_of).isNotNull()
+        once = tagged.where(is_copy_candidate).dropDuplicates([key, copies_of])
+        tagged = tagged.where(~is_copy_candidate).unionByName(once)
     cols = df.columns
     hot = tagged.where(F.col("_nseg").isNotNull()).select(*cols, SEGMENT)
     # The last `context` positions of every segment of a split key; the
@@ -180,7 +192,9 @@ def number_in_order(
     per segment and shifted by the row counts of its earlier segments, a
     small aggregate, so no task holds a whole hot key.
     """
-    split, was_split = split_keys(df, key, order, context=0, rows_per_segment=rows_per_segment, split_on=split_on)
+    split, was_split = split_keys(
+        df, key, order, context=0, rows_per_segment=rows_per_segment, split_on=split_on, copies_of=drop_copies_of
+    )
     w = segment_window(key, order)
     if drop_copies_of:
         copy = F.lag(drop_copies_of).over(w) == F.col(drop_copies_of)

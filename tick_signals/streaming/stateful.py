@@ -6,6 +6,12 @@ prices (and how many ticks it has seen) are carried across micro-batches by
 (arrival) order and each frame is summed afresh, so the result is the same
 however the stream is cut into batches and across restarts from the
 checkpoint. State per symbol is a few numbers, whatever the data volume.
+
+Spark hands a symbol's rows of one micro-batch to one call, in no particular
+order, so the call holds that symbol's share of the batch while it sorts it:
+cap the batch size at the source (``maxFilesPerTrigger``,
+``maxOffsetsPerTrigger``) to bound it. The micro-batch processor scores with
+windows instead and splits hot symbols within a batch.
 """
 
 from __future__ import annotations
