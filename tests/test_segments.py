@@ -107,3 +107,18 @@ def test_a_record_copied_many_times_is_kept_once_before_the_window(spark):
     whole = {r.seq: r.rsi for r in indicators.sequence_indicators(df, period=6, rows_per_segment=None).collect()}
     cut = {r.seq: r.rsi for r in indicators.sequence_indicators(many, period=6, rows_per_segment=40).collect()}
     assert whole.keys() == cut.keys() and all(_close(whole[k], cut[k]) for k in whole)
+
+
+def test_split_scoring_leaves_nothing_cached(spark):
+    df = ticks(spark, {"hot": [float(10 + (i * 37) % 11) for i in range(200)]})
+    for _ in range(2):
+        indicators.sequence_indicators(df, period=6, rows_per_segment=30).collect()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_many_split_keys_join_by_shuffle_with_the_same_result(spark, monkeypatch):
+    df = ticks(spark, {s: [float(10 + (i * 37 + k) % 11) for i in range(120)] for k, s in enumerate("abc")})
+    whole = {r.seq: r.rsi for r in indicators.sequence_indicators(df, period=6, rows_per_segment=None).collect()}
+    monkeypatch.setattr(segments, "MAX_BROADCAST_KEYS", 1)
+    cut = {r.seq: r.rsi for r in indicators.sequence_indicators(df, period=6, rows_per_segment=25).collect()}
+    assert whole.keys() == cut.keys() and all(_close(whole[k], cut[k]) for k in whole)

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from tick_signals.session import shared_dir
+
 
 SEGMENT = "_segment"
 CONTEXT = "_context"
@@ -101,13 +103,23 @@ def split_keys(
         .where(F.col("_n") > F.lit(rows_per_segment))
         .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_nseg"))
     )
-    # The split keys are few (at most rows / rows_per_segment); count them
-    # once, then broadcast them only when their count allows it.
-    counts = counts.persist()
-    n_split = counts.count()
-    if n_split == 0:
-        counts.unpersist()
-        return plain, False
+    # The split keys are few (at most rows / rows_per_segment). Count them
+    # once; up to MAX_BROADCAST_KEYS they become a local table that is
+    # broadcast, beyond it a checkpointed table in the shared folder joined
+    # by shuffle. Nothing stays cached, so repeated calls (one per
+    # micro-batch) do not pile up cached tables.
+    cached = counts.persist()
+    try:
+        n_split = cached.count()
+        if n_split == 0:
+            return plain, False
+        if n_split <= MAX_BROADCAST_KEYS:
+            counts = df.sparkSession.createDataFrame(cached.collect(), cached.schema)
+        else:
+            shared_dir(df.sparkSession)
+            counts = cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
     def small(d: DataFrame) -> DataFrame:
         return F.broadcast(d) if n_split <= MAX_BROADCAST_KEYS else d
