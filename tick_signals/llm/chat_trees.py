@@ -5,6 +5,9 @@ self-joins, so a thread of n turns needs about log2(n) rounds; the same links
 rank the leaves by the scores on their way and list the messages of each
 chosen path. A path is then written as one conversation with turn marks,
 escaped texts and a loss mask over the assistant's texts.
+
+Both sides of every join grow with the messages, so each is a merge join and
+never a broadcast, however well the staged links compress.
 """
 
 from __future__ import annotations
@@ -52,25 +55,25 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     whose parent is missing counts as a root.
     """
     known = messages.select(F.col("id").alias("parent"))
-    nodes = messages.join(known, "parent", "left_semi").select("id", "parent")
-    links = messages.select("tree", "id", F.coalesce("score", F.lit(0.0)).alias("total")).join(nodes, "id", "left").select(
+    nodes = messages.join(known.hint("merge"), "parent", "left_semi").select("id", "parent")
+    links = messages.select("tree", "id", F.coalesce("score", F.lit(0.0)).alias("total")).join(nodes.hint("merge"), "id", "left").select(
         "tree", "id", F.col("parent").alias("up"), "total", F.lit(1).alias("depth")
     )
     rounds = [staged(links, "chat-links")]
     while rounds[-1].where("up IS NOT NULL").limit(1).count():
         above = rounds[-1].select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        joined = rounds[-1].join(above, "up", "left")
+        joined = rounds[-1].join(above.hint("merge"), "up", "left")
         rounds.append(staged(joined.select(
             "tree", "id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
         ), "chat-links"))
-    leaves = rounds[-1].join(nodes.select(F.col("parent").alias("id")), "id", "left_anti")
+    leaves = rounds[-1].join(nodes.select(F.col("parent").alias("id")).hint("merge"), "id", "left_anti")
     order = Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
     path = chosen.select("tree", F.col("id").alias("leaf"), "rank", "depth", "id")
     for k in range(len(rounds) - 2, -1, -1):
         jump = rounds[k].where("up IS NOT NULL").select("id", F.col("up").alias("_to"))
-        further = path.join(jump, "id").select("tree", "leaf", "rank", (F.col("depth") - 2**k).alias("depth"), F.col("_to").alias("id"))
+        further = path.join(jump.hint("merge"), "id").select("tree", "leaf", "rank", (F.col("depth") - 2**k).alias("depth"), F.col("_to").alias("id"))
         path = path.unionByName(further)
     return path
 
@@ -81,7 +84,7 @@ def formatted_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     ``loss_spans`` are (start, end) code points of the assistant's texts in
     ``formatted``, as escaped there.
     """
-    turns = best_paths(messages, keep).join(messages.select("id", "role", "text"), "id")
+    turns = staged(best_paths(messages, keep), "chat-paths").join(messages.select("id", "role", "text").hint("merge"), "id")
     lead = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     pieces = turns.withColumn("_text", escape(F.col("text"))).withColumn("_piece", F.concat(lead, "_text", F.lit(END)))
     past = Window.partitionBy("leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)

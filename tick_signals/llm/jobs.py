@@ -9,6 +9,7 @@ from tick_signals.llm import hilbert_shards as hilbert
 from tick_signals.llm import html_extraction, pii_spans, quality_rules, sentencepiece_codec
 from tick_signals.llm.common import sha256_hex, table
 from tick_signals.llm.decontamination import benchmark_matches
+from tick_signals.llm.ngram_join import jaccard_components
 
 
 def curve_sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +55,10 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece numbers of every document, and whether decoding them restores the text."""
-    model = sentencepiece_codec.model_bytes()
-    docs = sentencepiece_codec.with_pieces(table(spark, sf_dir, "documents").select("doc_id", "text"), model)
-    read = sentencepiece_codec.with_text(docs, model, into="decoded")
-    return read.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"), "token_ids", F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+    docs = sentencepiece_codec.with_checked_pieces(table(spark, sf_dir, "documents").select("doc_id", "text"), sentencepiece_codec.model_bytes())
+    return docs.select("doc_id", F.coalesce(F.size("pieces.token_ids"), F.lit(0)).cast("long").alias("n_tokens"), "pieces.token_ids", "pieces.restored")
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents linked by a Jaccard share of at least 0.85 of their 4-word shingles."""
+    return jaccard_components(table(spark, sf_dir, "documents"), n=4, share=(17, 20))

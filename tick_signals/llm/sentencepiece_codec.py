@@ -25,13 +25,13 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Words remembered by one Python worker, so that a repeated word is encoded once.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def _fields(data: bytes):
@@ -93,7 +93,7 @@ class Codec:
         self.worst = min((score for _, score in self.ids.values()), default=0.0) - 10.0
         # Where no piece goes on after a word's end, words can be encoded one by one.
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.words = re.compile("(?s).+" if crossing else " *[^ ]+| +")
         self.known: dict[str, bytes] = {}
         self.missed = 0
         self.built = lru_cache(None)(self._built)  # one entry for each piece at most
@@ -189,17 +189,17 @@ class Codec:
             first, *rest = text.split(SPACE)
             # An empty first part still carries the prefix that decoding takes off.
             start = self.encode(first) or (self._pieces(SPACE) if self.prefix else b"")
-            return mark.join([start, *(self._encode_spaced(part.replace(" ", SPACE)) for part in rest)])
-        return self._encode_spaced((SPACE if self.prefix else "") + text.replace(" ", SPACE))
+            return mark.join([start, *map(self._encode_words, rest)])
+        return self._encode_words(" " + text if self.prefix else text)
 
-    def _encode_spaced(self, text: str) -> bytes:
+    def _encode_words(self, text: str) -> bytes:
         words = self.words.findall(text)
         found = list(map(self.known.get, words))
         if None in found:
             for i, word in enumerate(words):
                 if found[i] is None:
                     if (done := self.known.get(word)) is None:
-                        done = self._pieces(word)
+                        done = self._pieces(word.replace(" ", SPACE))
                         if len(self.known) < REMEMBERED and len(word) <= 64:
                             self.known[word] = done
                         else:
@@ -227,6 +227,11 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _id_lists(ids: list[bytes], missing: pa.Array) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=missing)
+
+
 def with_pieces(df: DataFrame, model: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``df`` with the piece numbers of its text column (null: null, empty: none).
 
@@ -237,10 +242,24 @@ def with_pieces(df: DataFrame, model: bytes, text: str = "text", into: str = "to
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        done = [codec.encode(t or "") for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, done)]) // 4
-        values = pa.array(np.frombuffer(b"".join(done), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values, mask=texts.is_null())
+        return _id_lists([codec.encode(t.as_py() or "") for t in texts], texts.is_null())
+
+    return df.withColumn(into, encode(F.col(text)))
+
+
+def with_checked_pieces(df: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
+    """``df`` with a struct of ``token_ids`` and ``restored``: whether decoding them gives the text again."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
+    def encode(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value)
+        ids, restored = [], []
+        for text in texts:
+            text = text.as_py() or ""
+            ids.append(codec.encode(text))
+            restored.append(codec.decode(np.frombuffer(ids[-1], np.int32).tolist()) == text)
+        return pa.StructArray.from_arrays([_id_lists(ids, texts.is_null()), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
     return df.withColumn(into, encode(F.col(text)))
 
