@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals.llm import hilbert_shards as hilbert
-from tick_signals.llm import html_extraction, pii_spans, quality_rules, sentencepiece_codec
+from tick_signals.llm import html_extraction, lm_scoring, pii_spans, quality_rules, sentencepiece_codec
 from tick_signals.llm.common import sha256_hex, table
 from tick_signals.llm.decontamination import benchmark_matches
 from tick_signals.llm.ngram_join import jaccard_components
@@ -62,3 +62,9 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents linked by a Jaccard share of at least 0.85 of their 4-word shingles."""
     return jaccard_components(table(spark, sf_dir, "documents"), n=4, share=(17, 20))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them is held out from training."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", lm_scoring.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return lm_scoring.scored(docs, *lm_scoring.train(docs.where("NOT held_out")))
