@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals.llm import hilbert_shards as hilbert
-from tick_signals.llm import html_extraction, lm_scoring, pii_spans, quality_rules, sentencepiece_codec
+from tick_signals.llm import html_extraction, lm_scoring, pii_spans, quality_rules, sentencepiece_codec, suffix_dedup
 from tick_signals.llm.common import sha256_hex, table
 from tick_signals.llm.decontamination import benchmark_matches
 from tick_signals.llm.ngram_join import jaccard_components
@@ -68,3 +68,9 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them is held out from training."""
     docs = table(spark, sf_dir, "documents").select("doc_id", lm_scoring.held_out(F.col("doc_id")).alias("held_out"), "text")
     return lm_scoring.scored(docs, *lm_scoring.train(docs.where("NOT held_out")))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that earlier documents hold."""
+    docs = suffix_dedup.without_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), with_text=False)
+    return docs.select("doc_id", *[f"deduped.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -172,7 +172,7 @@ def _family_links(docs: DataFrame, families: DataFrame, n: int, share: tuple[int
     at = F.size(F.filter("cuts", lambda c: c < F.col("n_shingles"))) + F.pmod(F.xxhash64("node"), F.lit(1000)) / 1000
     placed = families.join(sizes, "family").join(cuts, "family").withColumn("block", F.floor(at * F.col("blocks") / 64).cast("int"))
     placed = placed.select("node", "family", "blocks", "block", "doc")
-    keyed = docs.select(F.struct("doc_id", F.md5("text").alias("key")).alias("doc"), "text")
+    keyed = docs.select(F.struct("doc_id", _row_key(docs).alias("key")).alias("doc"), "text")
     members = staged(keyed.join(placed.hint("merge"), "doc").dropDuplicates(["node"]).select("node", "family", "blocks", "block", shingles("text").alias("shingles")), "ngram-families")
 
     def inside(frame: pd.DataFrame) -> pd.DataFrame:
@@ -214,6 +214,11 @@ def _across(known: DataFrame, asked: DataFrame, share: tuple[int, int], block: i
     return left.cogroup(right).applyInPandas(between, EDGE)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A digest that only repeated rows of (doc_id, text) share."""
+    return F.md5(F.concat_ws("#", F.coalesce(docs["doc_id"].cast("string"), F.lit("none")), docs["text"]))
+
+
 def jaccard_components(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4, 5), block: int = 2000) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -222,8 +227,25 @@ def jaccard_components(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4,
     by links. Texts without words link with nothing. Rows without a doc_id
     take part and get the smallest doc_id they reach, if any.
     """
+    return _labelled(docs, n, share, block).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4, 5), block: int = 2000) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of each component, once each; all columns stay.
+
+    Texts without words are kept. A row without a doc_id stays if it links
+    with no row that has one; rows without doc_ids that link only with each
+    other all stay, unless they are equal.
+    """
+    stay = _labelled(docs, n, share, block).where("component_id IS NULL OR doc_id = component_id").select("_key").distinct()
+    keyed = docs.withColumn("_key", _row_key(docs))
+    return keyed.join(stay.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
+def _labelled(docs: DataFrame, n: int, share: tuple[int, int], block: int) -> DataFrame:
+    """Row key, doc_id, n_shingles and component_id of every row."""
     docs = docs.select("doc_id", "text")
-    described = docs.select("doc_id", F.md5("text").alias("key"), "text").mapInPandas(
+    described = docs.select("doc_id", _row_key(docs).alias("key"), "text").mapInPandas(
         _described(n), "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", key string, n_shingles long, node binary, bands array<long>"
     )
     rows = staged(described, "ngram-signatures")
@@ -237,4 +259,4 @@ def jaccard_components(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4,
     roots = components(_family_links(docs, families, n, share, block))
     labels = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     labels = labels.join(labels.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")
-    return rows.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(labels, "node", "left").select(F.col("key").alias("_key"), "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tick_signals.llm.common import WORD_GAP, staged
+from tick_signals.llm.common import WORD_GAP, column_name, staged
 
 #: Statistics that rules may test, as shares so that they mean the same in any text length.
 FEATURES = ("n_words", "mean_word_chars", "symbol_share", "capital_share", "mark_share", "dup_line_share", "repeat_share", "words_per_line")
@@ -201,3 +201,9 @@ def judged(docs: DataFrame, rules: list[Rule], text: str = "text", into: str = "
 def rules_for(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> list[Rule]:
     """Rules learned from a bounded number of labelled documents."""
     return learn_rules(labelled_statistics(docs, labels, max_labelled))
+
+
+def passing(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that the base test and all rules keep, with their columns as they are."""
+    into = column_name(docs, "_quality")
+    return judged(docs, rules, into=into).where(F.col(into)["kept"]).drop(into)

@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -278,6 +278,6 @@ def with_text(df: DataFrame, model: bytes, token_ids: str = "token_ids", into: s
     return df.withColumn(into, decode(F.col(token_ids)))
 
 
-def encoded(spark: SparkSession, df: DataFrame, path: str | None = None) -> DataFrame:
+def encoded(df: DataFrame, path: str | None = None) -> DataFrame:
     """``df`` with ``token_ids``, by the model file at ``path``."""
     return with_pieces(df, model_bytes(path))
