@@ -116,3 +116,20 @@ def test_latest_per_symbol_matches_views(spark, source):
     a = {r.symbol: str(r.timestamp) for r in views.latest_per_symbol(signals_).collect()}
     b = {r.symbol: str(r.timestamp) for r in signals_.groupBy("symbol").agg(F.max("timestamp").alias("timestamp")).collect()}
     assert a == b
+
+
+def test_files_landed_newest_first_lose_nothing(spark, source, tmp_path):
+    landing = str(tmp_path / "landing")
+    for name in ("trade_frames", "tick_messages"):
+        df = read_table(spark, source, name)
+        low, high = df.agg(F.min("seq"), F.max("seq")).first()
+        for k in (1, 0):
+            half = (F.col("seq") > (low + high) // 2) == bool(k)
+            df.where(half).coalesce(1).write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
+    read_table(spark, source, "symbol_aliases").write.parquet(os.path.join(landing, "symbol_aliases.parquet"))
+    published = streams.stream_ingest(spark, landing, run_id="newest-first", max_files_per_trigger=1)
+    assert published.count() == frames.tick_publish(spark, source).count()
+    accepted = messages.classify_messages(read_table(spark, source, "tick_messages")).where("reason IS NULL")
+    scored = streams.stream_rsi_stateful(spark, landing, run_id="newest-first", max_files_per_trigger=1)
+    prices = lambda df: sorted((r.seq, str(r.price)) for r in df.select("seq", "price").collect())
+    assert prices(scored) == prices(accepted.dropDuplicates(["seq"]))

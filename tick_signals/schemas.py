@@ -70,12 +70,11 @@ STREAM_SCORED = _schema(
 )
 
 # Per-symbol state carried across micro-batches by the stateful scorer:
-# the last prices (NaN for missing), how many ticks were seen (capped at the
-# period), and the highest seq processed.
+# the last prices (NaN for missing) and how many ticks were seen (capped at the
+# period).
 STREAM_STATE = _schema(
     ("prices", ArrayType(DoubleType())),
     ("seen", LongType()),
-    ("last_seq", LongType()),
 )
 
 TABLES = {

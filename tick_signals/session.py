@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,45 +43,27 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/tick-signals/{job}/{run_id}"
 
 
-def local_path(path: str) -> str | None:
-    """The plain local path behind a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's filesystem and path object; without a scheme, the session's default filesystem."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop filesystem."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists, where Spark itself would read or write it."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when it is absent)."""
-    local = local_path(path)
-    if local is not None:
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on any Hadoop filesystem."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.isdir(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` is a folder."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -76,10 +76,12 @@ def ensure_signal_table(spark: SparkSession, path: str, seed: DataFrame | None =
     """Create the table at ``path`` if it is absent; existing rows are untouched.
 
     A new table starts empty, or with the rows of ``seed`` (one row per key),
-    for instance an export of the table being replaced.
+    for instance an export of the table being replaced. A first write that was
+    interrupted (unfinished task output and no success mark) is done again.
     """
-    if not path_exists(spark, path):
-        _write(seed if seed is not None else _empty(spark), path, mode="errorifexists")
+    unfinished = path_exists(spark, f"{path}/_temporary") and not path_exists(spark, f"{path}/_SUCCESS")
+    if unfinished or not path_exists(spark, path):
+        _write(seed if seed is not None else _empty(spark), path)
     return path
 
 
@@ -156,6 +158,8 @@ def upsert_signals(
             _stage(with_day(updates.select(*COLUMNS, "seq")), staged_updates)
         days = _staged_days(spark, staged_updates)
         if days is None:
+            if not spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates).isEmpty():
+                raise RuntimeError(f"updates staged under {staged_updates} have no day folders")
             return path
         news = spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates)
         stored = _read_stored(spark, path).where(days).select(*COLUMNS)

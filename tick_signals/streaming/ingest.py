@@ -13,9 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tick_signals.operators import frames as fr
 from tick_signals.sources import records as rec
 
-# How long after a frame's arrival a landed copy of it may still turn up.
-DEFAULT_COPY_DELAY = "1 hour"
-
 
 def start_ingest(
     frames: DataFrame,
@@ -24,18 +21,19 @@ def start_ingest(
     rejects: str,
     checkpoint: str,
     zone: str = "UTC",
-    copy_delay: str = DEFAULT_COPY_DELAY,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over ``frames`` (a streaming ``(seq, received_at, value)``).
 
-    Copies of a landed frame (same seq) are dropped while they arrive within
-    ``copy_delay`` of each other. Each micro-batch writes its records under
+    Copies of a landed frame (same seq) are dropped however far apart they
+    arrive, and frames that land late are never lost: the state keeps every seq
+    seen, eight bytes each, so long-running streams want the RocksDB state
+    store. Each micro-batch writes its records under
     ``sink/batch=<id>`` and its rejects under ``rejects/batch=<id>``,
     replacing whatever a failed attempt of the same batch left there.
     """
-    unique = frames.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["seq"])
+    unique = frames.dropDuplicates(["seq"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = fr.classify_frames(batch.select("seq", "value")).persist()

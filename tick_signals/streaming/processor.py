@@ -22,7 +22,6 @@ from tick_signals.session import list_names, path_exists
 from tick_signals.sources import signal_table as st
 
 HISTORY_SCHEMA = "symbol STRING, timestamp TIMESTAMP, price DOUBLE"
-DEFAULT_COPY_DELAY = "1 hour"
 
 
 def _version_name(batch_id: int) -> str:
@@ -100,19 +99,20 @@ def start_signal_pipeline(
     checkpoint: str,
     period: int = 6,
     depth: int = history.HISTORY_DEPTH,
-    copy_delay: str = DEFAULT_COPY_DELAY,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the processor over a stream of ``(seq, published_at, value)`` messages.
 
     ``work`` holds the versioned history and quarantined messages; both it
-    and ``checkpoint`` must survive restarts.
+    and ``checkpoint`` must survive restarts. Copies of a message (same seq)
+    are dropped however late they come; messages that land late are scored in
+    the batch they arrive in.
     """
     if depth < period:
         raise ValueError("history depth must be at least the RSI period")
     st.ensure_signal_table(spark, table)
     seed_history(spark, table, work, depth)
-    unique = messages_stream.withWatermark("published_at", copy_delay).dropDuplicatesWithinWatermark(["seq"])
+    unique = messages_stream.dropDuplicates(["seq"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, table, work, period, depth)

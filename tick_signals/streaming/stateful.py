@@ -22,7 +22,9 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tick_signals import schemas
 from tick_signals.operators.signals import BUY, BUY_BELOW, HOLD, SELL, SELL_ABOVE
@@ -64,21 +66,19 @@ def make_scorer(period: int):
 
     def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            prices_state, seen, last_seq = state.get
+            prices_state, seen = state.get
             prior = np.asarray(prices_state if prices_state is not None else [], dtype="float64")
         else:
-            prior, seen, last_seq = np.empty(0), 0, None
+            prior, seen = np.empty(0), 0
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
+        pdf = pdf.sort_values("seq", kind="stable")
         if pdf.empty:
             return
         prices = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)
         rsi = rsi_tail(prior, prices, int(seen), period)
         full = np.concatenate([prior, prices])
-        state.update((full[-period:].tolist(), int(min(seen + len(prices), period)), int(pdf["seq"].iloc[-1])))
-        out = pdf[["seq", "symbol", "timestamp", "price"]].copy()
+        state.update((full[-period:].tolist(), int(min(seen + len(prices), period))))
+        out = pdf[["seq", "symbol", "timestamp", "price", "price_is_nan"]].copy()
         out["rsi"] = np.where(np.isnan(rsi), None, rsi)
         out["rsi"] = out["rsi"].astype("float64")
         out["signal"] = _signals(rsi)
@@ -91,13 +91,19 @@ def score_stream(accepted: DataFrame, period: int = 6) -> DataFrame:
     """Streaming scored ticks from a stream of accepted decoded ticks.
 
     ``accepted`` needs seq, symbol, timestamp and price. Output is append-only:
-    each tick is emitted once, in the batch where it arrives.
+    each tick is emitted once, in the batch where it arrives. Copies (same seq)
+    are dropped; a tick that lands after later ones is scored after them.
+    pandas can't tell a NaN price from a missing one, so a flag carries the
+    difference through the call.
     """
-    ticks = accepted.select("seq", "symbol", "timestamp", "price")
-    return ticks.groupBy("symbol").applyInPandasWithState(
+    ticks = accepted.select("seq", "symbol", "timestamp", "price").dropDuplicates(["seq"])
+    ticks = ticks.withColumn("price_is_nan", F.coalesce(F.isnan("price"), F.lit(False)))
+    scored = ticks.groupBy("symbol").applyInPandasWithState(
         make_scorer(period),
-        outputStructType=schemas.STREAM_SCORED,
+        outputStructType=StructType([*schemas.STREAM_SCORED.fields[:4], StructField("price_is_nan", BooleanType()), *schemas.STREAM_SCORED.fields[4:]]),
         stateStructType=schemas.STREAM_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    price = F.when(F.col("price_is_nan"), F.lit(float("nan"))).otherwise(F.col("price"))
+    return scored.withColumn("price", price).drop("price_is_nan")
