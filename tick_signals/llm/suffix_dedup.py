@@ -32,7 +32,7 @@ PARTS = LENGTH - PART + 1
 #: Bits of the table of hashes that occur in several documents, as a power of two.
 TABLE_BITS = 28
 #: Bytes hashed at once, and context bytes or hashes gathered before a task sends them.
-PIECE, GATHERED = 1 << 20, 1 << 23
+PIECE, GATHERED = 1 << 18, 1 << 21
 BASE = 0x9E3779B97F4A7C15
 NO_ID = 2**63 - 1
 
@@ -245,7 +245,7 @@ def _cut(with_text: bool):
     return cut
 
 
-def without_repeats(docs: DataFrame, with_text: bool = True, group_bytes: int = 4 << 20, into: str = "deduped") -> DataFrame:
+def without_repeats(docs: DataFrame, with_text: bool = True, group_bytes: int = 1 << 20, into: str = "deduped") -> DataFrame:
     """``docs`` (doc_id, text, ...) with a struct of n_bytes, n_removed, n_spans, kept_sha256 and kept.
 
     A byte goes if a string of 50 bytes around it also starts in a document
