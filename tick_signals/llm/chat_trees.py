@@ -70,11 +70,11 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     leaves = rounds[-1].join(nodes.select(F.col("parent").alias("id")).hint("merge"), "id", "left_anti")
     order = Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
-    path = chosen.select("tree", F.col("id").alias("leaf"), "rank", "depth", "id")
+    path = staged(chosen.select("tree", F.col("id").alias("leaf"), "rank", "depth", "id"), "chat-paths")
     for k in range(len(rounds) - 2, -1, -1):
         jump = rounds[k].where("up IS NOT NULL").select("id", F.col("up").alias("_to"))
         further = path.join(jump.hint("merge"), "id").select("tree", "leaf", "rank", (F.col("depth") - 2**k).alias("depth"), F.col("_to").alias("id"))
-        path = path.unionByName(further)
+        path = staged(path.unionByName(further), "chat-paths")  # else each round would double the plan
     return path
 
 
@@ -84,7 +84,7 @@ def formatted_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     ``loss_spans`` are (start, end) code points of the assistant's texts in
     ``formatted``, as escaped there.
     """
-    turns = staged(best_paths(messages, keep), "chat-paths").join(messages.select("id", "role", "text").hint("merge"), "id")
+    turns = best_paths(messages, keep).join(messages.select("id", "role", "text").hint("merge"), "id")
     lead = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     pieces = turns.withColumn("_text", escape(F.col("text"))).withColumn("_piece", F.concat(lead, "_text", F.lit(END)))
     past = Window.partitionBy("leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
