@@ -31,9 +31,9 @@ END = b""
 #: Commonest words whose counts every task holds, and those among them that the model tells apart.
 LOOKUP, MODELLED = 1 << 18, 1 << 16
 #: Classes (the last one holds all other words), feature buckets, and words that describe a word's surroundings.
-CLASSES, BUCKETS, NEIGHBOURS = 32, 1 << 15, 32
-#: Tokens scored at once.
-BLOCK = 100_000
+CLASSES, BUCKETS, NEIGHBOURS = 16, 1 << 15, 32
+#: Characters of texts and tokens handled at once, so that their arrays stay in the processor's cache.
+GROUP, BLOCK = 1_000_000, 50_000
 
 
 @dataclass
@@ -72,15 +72,27 @@ class Model:
         mixed = np.stack((back[0] * 3 + 1, back[1] * 3 + 2, (back[0] * (size + 2) + back[1]) * 3)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
-    def class_logs(self, features: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class for each token."""
-        logits = self.weights[features[0]]
-        logits += self.weights[features[1]]
-        logits += self.weights[features[2]]
+    def class_chances(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unscaled chances of every class for each token, and their sums.
+
+        Weights are sums of a few log ratios, so the exponentials stay in range.
+        """
+        logits = self.weights.take(features[0], axis=0)
+        logits += self.weights.take(features[1], axis=0)
+        logits += self.weights.take(features[2], axis=0)
         logits += self.prior
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return logits
+        np.exp(logits, out=logits)
+        return logits, logits @ np.ones(CLASSES, np.float32)
+
+
+def _groups(texts: list[str | None]) -> Iterator[slice]:
+    """Runs of texts with about ``GROUP`` characters each."""
+    start = size = 0
+    for i, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= GROUP or i == len(texts):
+            yield slice(start, i)
+            start, size = i, 0
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,7 +125,9 @@ def _summed(df: DataFrame, part: Callable[[list[str | None]], np.ndarray], shape
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(shape, np.float64)
         for batch in batches:
-            total += part(batch["text"].tolist())
+            texts = batch["text"].tolist()
+            for group in _groups(texts):
+                total += part(texts[group])
         salt = int(total.sum()) % spread
         yield pd.DataFrame({"slice": range(slices), "salt": salt, "sums": [total[i * rows:(i + 1) * rows].astype(np.float32).tobytes() for i in range(slices)]})
 
@@ -202,15 +216,14 @@ def _expected(ready: Callable[[], Model]) -> Callable[[list[str | None]], np.nda
     def expected(batch: list[str | None]) -> np.ndarray:
         m = ready()
         flat, owner, _ = m.tokens(batch)
-        features, total = m.features(flat, owner), np.zeros((BUCKETS, CLASSES))
+        features, total = m.features(flat, owner), np.zeros((CLASSES, BUCKETS))
         for start in range(0, len(flat), BLOCK):
             block = features[:, start:start + BLOCK]
-            chances = np.exp(m.class_logs(block))
-            for buckets in block.astype(np.uint16):
-                order = np.argsort(buckets, kind="stable")
-                firsts = np.flatnonzero(np.diff(buckets[order].astype(int), prepend=-1))
-                total[buckets[order][firsts]] += np.add.reduceat(chances[order], firsts)
-        return total
+            chances, sums = m.class_chances(block)
+            chances /= sums[:, None]
+            for kind, column in enumerate(np.ascontiguousarray(chances.T)):
+                total[kind] += np.bincount(block.ravel(), np.tile(column, len(block)), BUCKETS)
+        return total.T
 
     return expected
 
@@ -220,16 +233,17 @@ def _text_scores(ready: Callable[[], Model], columns: list[str]):
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = ready()
         size, other = len(m.classes) - 1, len(m.words)
-        for batch in batches:
+        for batch in (b.iloc[group] for b in batches for group in _groups(b["text"].tolist())):
             flat, owner, split = m.tokens(batch["text"].tolist())
             features, n = m.features(flat, owner), len(split)
             logs = np.empty(len(flat))
             for start in range(0, len(flat), BLOCK):
                 kinds = m.classes[np.minimum(flat[start:start + BLOCK], size)]
-                logs[start:start + BLOCK] = m.class_logs(features[:, start:start + BLOCK])[np.arange(len(kinds)), kinds]
+                chances, sums = m.class_chances(features[:, start:start + BLOCK])
+                logs[start:start + BLOCK] = np.log(chances[np.arange(len(kinds)), kinds] / sums)
             rare = flat >= size
             logs = logs / math.log(10) + m.share[np.minimum(flat, size)]
-            rest = Counter(zip(owner[flat == other].tolist(), (w for w, i in zip(itertools.chain.from_iterable(split), flat) if i == other)))
+            rest = Counter(zip(owner[flat == other].tolist(), itertools.compress(itertools.chain.from_iterable(split), (flat == other).tolist())))
             words: list[list[tuple[bytes, int]]] = [[] for _ in split]
             for (text, word), times in rest.items():
                 words[text].append((word, times))
