@@ -62,11 +62,13 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     rounds = [staged(links, "chat-links")]
     while rounds[-1].where("up IS NOT NULL").limit(1).count():
         above = rounds[-1].select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        joined = rounds[-1].join(above.hint("merge"), "up", "left")
-        rounds.append(staged(joined.select(
+        # Only messages that haven't reached their root go on.
+        joined = rounds[-1].where("up IS NOT NULL").join(above.hint("merge"), "up", "left")
+        further = joined.select(
             "tree", "id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-        ), "chat-links"))
+        )
+        rounds.append(staged(further.unionByName(rounds[-1].where("up IS NULL")), "chat-links"))
     leaves = rounds[-1].join(nodes.select(F.col("parent").alias("id")).hint("merge"), "id", "left_anti")
     order = Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "id")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
