@@ -9,6 +9,8 @@ import json
 import math
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -80,6 +82,32 @@ def test_unwrap_keeps_numbers_as_written(spark):
     assert all(getattr(rows[10], c) is None for c in ("stream", "s", "p", "q", "T"))
 
 
+def _python_unwrap(value):
+    """Reference reading: the fields as text, numbers with the digits they were written with."""
+    try:
+        doc = json.loads(value, parse_float=str, parse_int=str)
+    except (TypeError, ValueError):
+        return (None,) * 5
+    if not isinstance(doc, dict):
+        return (None,) * 5
+    data = doc["data"] if isinstance(doc.get("data"), dict) else {}
+    return (doc.get("stream"), *(data.get(name) for name in "spqT"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unwrap_matches_python(spark, folder):
+    base = os.path.join(data_root(), folder)
+    raw = duckdb.sql(f"SELECT DISTINCT seq, value FROM '{base}/trade_frames.parquet'").fetchall()
+    got = {r.seq: tuple(r)[1:] for r in plans.frame_unwrap(spark, base).collect()}
+    assert got == {seq: _python_unwrap(value) for seq, value in raw}
+
+
+def test_unwrap_digits_beside_strings_that_look_like_json(spark):
+    value = '{"x":"\\"p\\":1.50, 2","data":{"n":{"p":7.0},"s":"A","p":376.00000000,"q":-1.5E+3,"T":5}}'
+    row = fr.unwrap_frames(spark.createDataFrame([(1, value)], "seq BIGINT, value STRING")).first()
+    assert (row.s, row.p, row.q, row["T"]) == ("A", "376.00000000", "-1.5E+3", "5")
+
+
 def test_channel_filter_is_exact(spark):
     kept = fr.select_channels(_frames(spark), ["btcusdt@trade", "BTCUSDT@trade"]).collect()
     assert [r.seq for r in kept] == [1]

@@ -94,3 +94,30 @@ def test_hand_made_messages(spark):
     assert out[5].reason == "bad_price"
     assert out[6].reason == "bad_message"
     assert math.isnan(out[7].price) and out[7].reason is None
+
+
+def test_fields_keep_their_json_types(spark):
+    bodies = [
+        '{"symbol":123,"price":"NaN","volume":"Infinity","timestamp":"5","time_str":{"a":1}}',
+        '{"symbol":"A","price":true,"volume":-Infinity,"timestamp":1.0,"time_str":"x"}',
+        '{"symbol":"A","timestamp":99999999999999999999}',
+        "{'symbol':'A','timestamp':1}",
+        '{"symbol":"A","timestamp":1} trailing',
+        '{"symbol":"A"},{"symbol":"B"}',
+        ' {"symbol":"A","timestamp":1}\n',
+        "{}",
+        "null",
+        "",
+    ]
+    df = spark.createDataFrame([(i, bytearray(b.encode())) for i, b in enumerate(bodies)], "seq BIGINT, value BINARY")
+    out = {
+        r.seq: (r.is_message, r.symbol, r.price, r.volume, r.timestamp, r.time_str)
+        for r in messages.parse_messages(df).collect()
+    }
+    nothing = (None,) * 5
+    assert out[0] == (True, *nothing)
+    assert out[1] == (True, "A", None, -math.inf, None, "x")
+    assert out[2] == (True, "A", None, None, None, None)
+    assert out[6] == (True, "A", None, None, 1, None)
+    assert out[7] == (True, *nothing)
+    assert all(out[i] == (False, *nothing) for i in (3, 4, 5, 8, 9))

@@ -85,3 +85,20 @@ def test_advice_labels_are_exact(spark):
     assert got[0] == ("MUA VÀO", "Vùng quá bán (RSI < 30)")
     assert got[1] == ("BÁN RA", "Vùng quá mua (RSI > 70)")
     assert got[2] == got[3] == got[4] == ("GIỮ VỊ THẾ", "Thị trường đi ngang")
+
+
+def test_followed_dashboard_shows_signals_stored_in_between(spark, tmp_path):
+    def store(second, price):
+        at = dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+        rows = spark.createDataFrame([("A/B", at, price, "HOLD")], schemas.SIGNALS)
+        rows.write.mode("append").parquet(str(tmp_path / "market_signals.parquet"))
+
+    seen = []
+
+    def show(rows):
+        seen.append([(r.price, r.latest_price, r.recent_rank) for r in rows])
+        store(2, 20.0)
+
+    store(1, 10.0)
+    dashboard.follow_dashboard(spark, str(tmp_path), show, symbol="A/B", interval=0.0, refreshes=2)
+    assert seen == [[(10.0, 10.0, 1)], [(10.0, 20.0, 2), (20.0, 20.0, 1)]]

@@ -11,8 +11,11 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_TEXT = r"(?i)^[+-]?nan$"
 NEGATIVE_INFINITY_TEXT = r"(?i)^-(inf|infinity)$"
 POSITIVE_INFINITY_TEXT = r"(?i)^\+?(inf|infinity)$"
+# In JSON text: whole strings and other characters since the last number, then a number.
+BEFORE_AND_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # JSON number types as the variant type reports them.
 VARIANT_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*)$"
+VARIANT_FRACTION_TYPES = r"^(FLOAT|DOUBLE|DECIMAL\(.*)$"
 VARIANT_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -61,11 +64,25 @@ def is_json_integer(v: Column, vtype: Column | None = None) -> Column:
     return F.coalesce(vt.isin(*VARIANT_INTEGER_TYPES), F.lit(False))
 
 
+def is_json_number(v: Column, vtype: Column | None = None) -> Column:
+    vt = variant_type(v) if vtype is None else vtype
+    return F.coalesce(vt.rlike(VARIANT_NUMBER_TYPES), F.lit(False))
+
+
 def is_json_object(v: Column, vtype: Column | None = None) -> Column:
     vt = variant_type(v) if vtype is None else vtype
     return F.coalesce(vt.startswith("OBJECT"), F.lit(False))
 
 
+def quoted_numbers(json: Column) -> Column:
+    """Valid JSON text with every number outside of strings put in quotes.
+
+    Parsers keep a number's value but not its digits (``376.00`` becomes
+    ``376``); as a string it stays as written.
+    """
+    return F.regexp_replace(json, BEFORE_AND_NUMBER, '$1"$2"')
+
+
 def json_number(v: Column, vtype: Column | None = None) -> Column:
     """A JSON value read as a double: a JSON number, or a string holding one.
 

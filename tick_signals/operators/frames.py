@@ -88,19 +88,19 @@ def unwrap_frames(frames: DataFrame) -> DataFrame:
     Strings lose their quotes, numbers keep their written digits; a missing
     field or JSON null is NULL. Names are case-sensitive (``t`` is not ``T``).
     """
-    env = parse_envelope(frames)
+    env = parse_envelope(frames, keep=("seq", "value"))
+    fraction = {name: F.col(f"{name}_type").rlike(numbers.VARIANT_FRACTION_TYPES) for name in "spqT"}
+    # Numbers with a fraction or exponent are rare, so only their frames are parsed again.
+    written = F.when(
+        F.coalesce(*[F.when(is_one, F.lit(True)) for is_one in fraction.values()]),
+        F.try_parse_json(numbers.quoted_numbers(F.col("value"))),
+    )
 
     def data_text(name: str) -> Column:
-        return F.when(F.col("is_frame"), _text(F.col(name)))
+        as_written = F.try_variant_get(F.col("_written"), f"$.data.{name}", "string")
+        return F.when(F.col("is_frame"), F.when(fraction[name], as_written).otherwise(_text(F.col(name)))).alias(name)
 
-    return env.select(
-        "seq",
-        "stream",
-        data_text("s").alias("s"),
-        data_text("p").alias("p"),
-        data_text("q").alias("q"),
-        data_text("T").alias("T"),
-    )
+    return env.withColumn("_written", written).select("seq", "stream", *[data_text(name) for name in "spqT"])
 
 
 def is_other_channel(stream: Column) -> Column:

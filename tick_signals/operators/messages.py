@@ -4,15 +4,17 @@ ticks and send the ones that cannot be scored to a rejects output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tick_signals.functions import times
+from tick_signals.functions import numbers, times
+from tick_signals.operators.frames import computed_once
 
-# The five fields a tick message carries, typed as the decoder reads them.
-# Numbers only from JSON numbers (or the NaN / Infinity literals); a JSON
-# integer for the timestamp; anything else makes just that field NULL.
-MESSAGE_FIELDS = "symbol STRING, price DOUBLE, volume DOUBLE, timestamp BIGINT, time_str STRING"
+# The five fields a tick message carries. They are read as variants, which keep
+# the JSON type of each value: a quoted "1.5" is not the number 1.5.
+MESSAGE_FIELDS = ("symbol", "price", "volume", "timestamp", "time_str")
 
 BAD_MESSAGE = "bad_message"
 BAD_SYMBOL = "bad_symbol"
@@ -28,29 +30,41 @@ def message_text(value: Column) -> Column:
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Messages with ``is_message`` (valid UTF-8 holding a JSON object) and
     the five typed fields, NULL where a field is missing or of another type.
+
+    Texts are JSON strings, prices and volumes JSON numbers or the bare
+    literals NaN, Infinity and -Infinity, the timestamp a JSON integer.
     """
     text = message_text(F.col("value"))
+    # The parser stops at the end of the first value. As the first of two
+    # array elements, a message with anything after its object is malformed.
+    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    schema = f"array<struct<{', '.join(f'{f}: variant' for f in MESSAGE_FIELDS)}>>"
     parsed = messages.select(
         *keep,
         F.is_valid_utf8(text).alias("_utf8"),
-        text.alias("_text"),
-        F.from_json(text, MESSAGE_FIELDS).alias("_m"),
-    )
-    fields = ["symbol", "price", "volume", "timestamp", "time_str"]
-    any_field = F.lit(False)
-    for f in fields:
-        any_field = any_field | F.col(f"_m.{f}").isNotNull()
-    # A parse error also yields all-NULL fields, so an object whose five
-    # fields all failed is told apart by a second, untyped parse. It runs
-    # only on those rare rows.
-    is_object = F.when(any_field, F.lit(True)).otherwise(
-        F.from_json(F.col("_text"), "map<string,string>").isNotNull()
+        F.from_json(listed, schema, {"allowSingleQuotes": "false"}).alias("_list"),
     )
-    is_message = F.col("_utf8") & F.col("_m").isNotNull() & is_object
-    return parsed.select(
+    is_message = F.col("_utf8") & (F.size("_list") == 2) & F.get("_list", F.lit(0)).isNotNull()
+    objects = parsed.select(
         *keep,
-        is_message.alias("is_message"),
-        *[F.when(is_message, F.col(f"_m.{f}")).alias(f) for f in fields],
+        F.coalesce(is_message, F.lit(False)).alias("is_message"),
+        F.when(is_message, F.get("_list", F.lit(0))).alias("_m"),
+    )
+
+    def typed(name: str, accepts: Callable[[Column], Column], kind: str) -> Column:
+        value = F.col(f"_m.{name}")
+        return F.when(accepts(value), F.try_variant_get(value, "$", kind)).alias(name)
+
+    return computed_once(
+        objects.select(
+            *keep,
+            "is_message",
+            typed("symbol", numbers.is_json_string, "string"),
+            typed("price", numbers.is_json_number, "double"),
+            typed("volume", numbers.is_json_number, "double"),
+            typed("timestamp", numbers.is_json_integer, "bigint"),
+            typed("time_str", numbers.is_json_string, "string"),
+        )
     )
 
 

@@ -66,16 +66,18 @@ def to_signal_rows(scored: DataFrame) -> DataFrame:
     return scored.select(*SIGNAL_COLUMNS)
 
 
-def batch_preview(scored: DataFrame, k: int = 3) -> DataFrame:
-    """The last ``k`` rows of a scored batch in its assembled order.
+def batch_preview(ticks: DataFrame, k: int = 3) -> DataFrame:
+    """The last ``k`` rows of a batch of ticks, scored, in its assembled order.
 
     The batch is assembled symbol by symbol, symbols in order of their first
     arrival (smallest seq) and each symbol's ticks by seq; rank 1 is the very
-    last row. A top-k over a small per-symbol aggregate: no full sort.
+    last row. The last ``k`` symbols hold these rows, and symbols never affect
+    each other, so only their ticks are scored.
     """
-    first_seen = scored.groupBy("symbol").agg(F.min("seq").alias("_first"))
+    first_seen = clean_ticks(ticks).groupBy("symbol").agg(F.min("seq").alias("_first"))
     last_symbols = first_seen.orderBy(F.col("_first").desc()).limit(k)
-    tail = scored.join(F.broadcast(last_symbols), "symbol")
+    tail = score_ticks(ticks.join(F.broadcast(last_symbols.select("symbol")), "symbol", "left_semi"), order="arrival")
+    tail = tail.join(F.broadcast(last_symbols), "symbol")
     ranked = tail.orderBy(F.col("_first").desc(), F.col("seq").desc()).limit(k)
     return ranked.select(
         F.row_number().over(Window.orderBy(F.col("_first").desc(), F.col("seq").desc())).alias("rank"),

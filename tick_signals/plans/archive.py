@@ -80,7 +80,7 @@ def signal_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def batch_preview(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The last ``k`` rows of the archive scored as one arrival-order batch."""
-    return signals.batch_preview(scored_archive(spark, base, order="arrival"), k)
+    return signals.batch_preview(read_table(spark, base, "trade_ticks"), k)
 
 
 def active_symbols(spark: SparkSession, base: str) -> DataFrame:

@@ -8,10 +8,11 @@ session time zone.
 
 from __future__ import annotations
 
+import itertools
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals.functions import text, times
@@ -166,42 +167,46 @@ def dashboard_panels(signals: DataFrame, symbol: str, n: int = 60, take: str = "
     }
 
 
-def dashboard_refresh(
+def dashboard_refresh(spark: SparkSession, base: str, symbol: str = DASHBOARD_SYMBOL) -> DataFrame:
+    """One symbol's dashboard, rebuilt from the signal table as it is now.
+
+    Chart rows joined with the symbol's card and, on its newest rows, their
+    rank in the recent history.
+    """
+    panels = dashboard_panels(stored_signals(spark, base), symbol)
+    card = panels["card"].select(
+        "symbol",
+        F.col("price").alias("latest_price"),
+        "price_text",
+        F.col("signal").alias("latest_signal"),
+        "action",
+        "zone",
+        "updated_at",
+        "clock_text",
+    )
+    history = panels["history"].select("symbol", "timestamp", F.col("rank").alias("recent_rank"))
+    return panels["chart"].join(card, "symbol").join(history, ["symbol", "timestamp"], "left")
+
+
+def follow_dashboard(
     spark: SparkSession,
     base: str,
+    show: Callable[[list[Row]], None],
     symbol: str = DASHBOARD_SYMBOL,
-    refreshes: int = 1,
     interval: float = 1.0,
-) -> DataFrame:
-    """Rebuild one symbol's card, chart and history from the signal table,
-    ``refreshes`` times, ``interval`` seconds apart, as a polling dashboard
-    does; returns the last refresh's chart rows joined with its card.
+    refreshes: int | None = None,
+) -> None:
+    """Gives ``show`` the rows of a new :func:`dashboard_refresh` every
+    ``interval`` seconds, without end unless ``refreshes`` is set.
 
-    Each refresh re-reads the table, so new signals appear; nothing is cached
-    between refreshes.
+    A refresh holds at most the 60 rows of a chart. Each one reads the table
+    again, so signals stored in between appear.
     """
-    result = None
-    for i in range(max(1, refreshes)):
-        if i:
-            time.sleep(interval)
-        panels = dashboard_panels(stored_signals(spark, base), symbol)
-        card = panels["card"].select(
-            "symbol",
-            F.col("price").alias("latest_price"),
-            "price_text",
-            F.col("signal").alias("latest_signal"),
-            "action",
-            "zone",
-            "updated_at",
-            "clock_text",
-        )
-        history = panels["history"].select("symbol", F.col("timestamp"), F.col("rank").alias("recent_rank"))
-        result = (
-            panels["chart"]
-            .join(card, "symbol")
-            .join(history, ["symbol", "timestamp"], "left")
-        )
-    return result
+    for done in itertools.count(1):
+        show(dashboard_refresh(spark, base, symbol).orderBy("timestamp").collect())
+        if done == refreshes:
+            return
+        time.sleep(interval)
 
 
 # Reference SQL (DuckDB, tables as views under their names).
