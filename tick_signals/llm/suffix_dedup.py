@@ -66,7 +66,8 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             lowest = np.minimum(lowest[:-step], lowest[step:])
             width += step
         firsts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
-        found.append((lowest[firsts] & ~np.uint64(31), firsts + offset, np.append(firsts[1:], len(lowest)) - 1 + offset))
+        # Minima lie close to zero; the product spreads them evenly over all hash ranges.
+        found.append(((lowest[firsts] & ~np.uint64(31)) * np.uint64(BASE), firsts + offset, np.append(firsts[1:], len(lowest)) - 1 + offset))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(parts) for parts in zip(*found))
