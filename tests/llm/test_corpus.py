@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import struct
 
@@ -100,7 +101,21 @@ def test_benchmark_passages_with_changed_words_are_found(spark):
 def test_every_pattern_of_two_changed_words_leaves_a_mask_clear():
     for a in range(13):
         for b in range(13):
-            assert any(all(s + o not in (a, b) for o in mask) for mask in decontamination.MASKS for s in range(13 - mask[-1]))
+            assert any(all(s + o not in (a, b) for o in mask) for mask in decontamination.masks_for(13, 25, 0.8) for s in range(13 - mask[-1]))
+
+
+def test_passages_are_found_wherever_their_words_are_changed():
+    for size in (13, 15, 20):
+        passages = decontamination.Passages([(1, " ".join(WORDS[:size]))], 13, 0.8)
+        changes = [at for n in (1, 2, 3) for at in itertools.combinations(range(size), n)]
+        texts = [" ".join("q" if i in at else w for i, w in enumerate(WORDS[:size])) for at in changes]
+        for at, found in zip(changes, passages.matches(texts)):
+            stretches = [(b - a, -a) for a in range(size) for b in range(a + 13, size + 1) if 5 * sum(a <= i < b for i in at) <= b - a]
+            assert [(m["n_words"], -m["start_word"]) for m in found] == ([max(stretches)] if stretches else [])
+    passages = decontamination.Passages([(1, BASE)], 13, 0.8)
+    for first in range(5):
+        (found,) = passages.matches([" ".join("q" if i % 5 == first else w for i, w in enumerate(WORDS))])
+        assert [(m["n_words"], m["n_equal"]) for m in found] == [(60, 48)]
 
 
 def test_personal_data_is_found_and_masked():

@@ -3,11 +3,12 @@
 A mask picks some of the words in a window and ignores the others, so a changed
 word under a hole of the mask doesn't hide the passage. Hashes of masked
 windows join the documents with the benchmark; around each hit the two texts
-are laid side by side and the best-matching stretch is measured.
+are laid side by side and the longest stretch with enough equal words is taken.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Callable
@@ -21,11 +22,42 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from tick_signals.llm.common import words_of
 
-#: Word positions that count. Any 13 words with at most two substitutions hold a window where one of these masks sees none.
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: Words that a mask looks at (more make chance hits rarer), the reach of a mask, and masks for one length of passage.
+MASK_WORDS, MASK_REACH, MASK_COUNT = 6, 10, 4
+#: Patterns of changed words that are tried when masks are chosen.
+PATTERNS = 200_000
+#: Room for rounding when shares of words are compared.
+ROUNDING = 1e-9
 MATCH = StructType([StructField("item_id", LongType()), StructField("start_word", IntegerType()), StructField("n_words", IntegerType()), StructField("n_equal", IntegerType())])
 
 
+@functools.lru_cache
+def masks_for(shortest: int, longest: int, share: float) -> tuple[tuple[int, ...], ...]:
+    """Masks of which one sees no changed word in any passage of these lengths with ``share`` equal words."""
+    changed = {n: min(n - 1, math.floor(n * (1 - share) + ROUNDING)) for n in range(shortest, longest + 1)}
+    # A longer passage with as many changes holds a shorter one with no more of them.
+    cases = {c: n for n, c in reversed(changed.items())}
+    if sum(math.comb(n, c) for c, n in cases.items()) <= PATTERNS:
+        patterns = {n: np.array([sum(1 << i for i in at) for at in itertools.combinations(range(n), c)], np.int64) for c, n in cases.items()}
+        for size in range(min(MASK_WORDS, shortest - changed[shortest]), 1, -1):
+            masks = [(0, *rest) for rest in itertools.combinations(range(1, min(shortest, MASK_REACH)), size - 1)]
+            clear = np.array([np.concatenate([_clear(p, mask, n) for n, p in patterns.items()]) for mask in masks])
+            chosen, left = [], np.ones(clear.shape[1], bool)
+            while left.any() and len(chosen) < MASK_COUNT:
+                chosen.append(int(np.argmax((clear & left).sum(axis=1))))
+                left &= ~clear[chosen[-1]]
+            if not left.any():
+                return tuple(masks[i] for i in chosen)
+    # The changed words cut a passage into runs; the longest run is at least this long.
+    return (tuple(range(min(math.ceil((n - c) / (c + 1)) for n, c in changed.items()))),)
+
+
+def _clear(patterns: np.ndarray, mask: tuple[int, ...], n: int) -> np.ndarray:
+    """Whether the mask fits somewhere into ``n`` words without seeing a changed one, for each pattern of changes."""
+    bits = sum(1 << i for i in mask)
+    return np.any([patterns & (bits << at) == 0 for at in range(n - mask[-1])], axis=0)
+
+
 class Passages:
     """Masked-window hashes of benchmark items, and the matching of texts against them."""
 
@@ -34,12 +66,14 @@ class Passages:
         split = [(item, words) for item, text in items if (words := words_of(text))]
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(itertools.chain.from_iterable(w for _, w in split)), 1)}
         self.items = np.array([item for item, _ in split], np.int64)
-        gap = [0] * (1 + max(map(max, MASKS)))
+        # A passage of twice the length or more has a half that is as good.
+        masks = masks_for(min_words, 2 * min_words - 1, min_share)
+        self.gap = gap = [0] * (1 + max(map(max, masks)))
         self.flat = np.array([n for _, words in split for n in (*map(self.numbers.get, words), *gap)], np.int64)
         self.bounds = np.cumsum([0, *(len(words) + len(gap) for _, words in split)])
         self.sizes = np.array([len(words) for _, words in split], np.int64)
         self.tables = []
-        for mask in MASKS:
+        for mask in masks:
             keys, whole = self._keys(self.flat, mask)
             at = np.flatnonzero(whole)
             order = np.argsort(keys[at], kind="stable")
@@ -64,9 +98,8 @@ class Passages:
         """For each text the stretches that match an item, at most one for each item and alignment."""
         get = self.numbers.get
         split = [[get(w, 0) for w in words_of(t)] for t in texts]
-        gap = [0] * 16
-        flat = np.fromiter(itertools.chain.from_iterable(itertools.chain(s, gap) for s in split), np.int64)
-        starts = np.cumsum([0, *(len(s) + len(gap) for s in split)])
+        flat = np.fromiter(itertools.chain.from_iterable(itertools.chain(s, self.gap) for s in split), np.int64)
+        starts = np.cumsum([0, *(len(s) + len(self.gap) for s in split)])
         lined: set[tuple[int, int, int]] = set()
         for mask, table, at, seen in self.tables:
             keys, whole = self._keys(flat, mask)
@@ -82,19 +115,20 @@ class Passages:
             first, last = max(0, shift), min(len(split[doc]), shift + int(self.sizes[item]))
             base = int(self.bounds[item]) - shift
             equal = np.array(split[doc][first:last]) == self.flat[base + first:base + last]
-            start, end = _best_stretch(equal, self.min_share)
-            same = int(equal[start:end].sum())
-            if same >= self.min_share * min(self.min_words, int(self.sizes[item])) and end - start >= min(self.min_words, int(self.sizes[item])) * self.min_share:
-                found[doc].append({"item_id": int(self.items[item]), "start_word": first + start, "n_words": end - start, "n_equal": same})
+            start, end = longest_stretch(equal, min(self.min_words, int(self.sizes[item])), self.min_share)
+            if end:
+                found[doc].append({"item_id": int(self.items[item]), "start_word": first + start, "n_words": end - start, "n_equal": int(equal[start:end].sum())})
         return found
 
 
-def _best_stretch(equal: np.ndarray, share: float) -> tuple[int, int]:
-    """The stretch with the most equal words over what ``share`` asks for."""
+def longest_stretch(equal: np.ndarray, least: int, share: float) -> tuple[int, int]:
+    """Start and end of the first longest stretch of ``least`` words or more with ``share`` of them equal; (0, 0) if none is."""
     sums = np.concatenate(([0.0], np.cumsum(equal - share)))
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.argmin(sums[:end + 1])), end
+    # The last place from which on no sum reaches a start's sum ends its longest stretch.
+    highest = np.maximum.accumulate(sums[::-1])
+    ends = len(equal) - np.searchsorted(highest, sums - ROUNDING)
+    start = int(np.argmax(ends - np.arange(len(sums))))
+    return (start, int(ends[start])) if ends[start] - start >= max(least, 1) else (0, 0)
 
 
 def _matcher(shared: Broadcast) -> Callable[[Column], Column]:
@@ -109,9 +143,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame, min_words: int = 13, m
     """Array of (item_id, start_word, n_words, n_equal) for a text column; empty for null texts.
 
     A stretch counts from ``min_words`` words (or the whole item, if shorter)
-    on, with ``min_share`` of its words equal at their places; that many equal
-    words are enough at the ends of a passage. Items with the same text count
-    as the one with the smallest id. The benchmark is sent to the tasks in
+    on, with ``min_share`` of its words equal at their places; the longest one
+    is given. Items with the same text count as the one with the smallest id. The benchmark is sent to the tasks in
     slices of about ``slice_chars`` characters, so its size has no limit.
     """
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
