@@ -118,6 +118,14 @@ def test_passages_are_found_wherever_their_words_are_changed():
         assert [(m["n_words"], m["n_equal"]) for m in found] == [(60, 48)]
 
 
+def test_passages_are_found_in_any_case_and_punctuation():
+    item = "Où était l’élève, señor Núñez? Die Straße — so heißt es — führte über Öland nach Århus."
+    passages = decontamination.Passages([(1, item), (2, "?!")], 13, 0.8)
+    texts = [f"- {item.upper()}", "«" + item.replace(" — ", " ").replace(",", " ,") + "»", "?! ... !", None]
+    found = [[(m["item_id"], m["start_word"], m["n_words"], m["n_equal"]) for m in ms] for ms in passages.matches(texts)]
+    assert found == [[(1, 1, 17, 15)], [(1, 0, 16, 15)], [], []]
+
+
 def test_personal_data_is_found_and_masked():
     # Made-up addresses and numbers.
     text = "mail jo.b@ex.org, 10.0.0.300 or 10.0.0.3, 4111 1111 1111 1111, +1 (988) 555-2485; a@b@c.de"

@@ -4,6 +4,7 @@ A mask picks some of the words in a window and ignores the others, so a changed
 word under a hole of the mask doesn't hide the passage. Hashes of masked
 windows join the documents with the benchmark; around each hit the two texts
 are laid side by side and the longest stretch with enough equal words is taken.
+Case, punctuation and symbols don't count, in any script.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -28,6 +30,8 @@ MASK_WORDS, MASK_REACH, MASK_COUNT = 6, 10, 4
 PATTERNS = 200_000
 #: Room for rounding when shares of words are compared.
 ROUNDING = 1e-9
+#: Spellings whose numbers a task remembers at a time.
+REMEMBERED = 1 << 20
 MATCH = StructType([StructField("item_id", LongType()), StructField("start_word", IntegerType()), StructField("n_words", IntegerType()), StructField("n_equal", IntegerType())])
 
 
@@ -58,17 +62,24 @@ def _clear(patterns: np.ndarray, mask: tuple[int, ...], n: int) -> np.ndarray:
     return np.any([patterns & (bits << at) == 0 for at in range(n - mask[-1])], axis=0)
 
 
+def plain_word(word: bytes) -> str:
+    """The letters, marks and digits of a word without regard to case; empty if it has none."""
+    text = unicodedata.normalize("NFKC", word.decode("utf-8", "surrogatepass").casefold())
+    return text if text.isalnum() else "".join(c for c in text if unicodedata.category(c)[0] in "LMN")
+
+
 class Passages:
     """Masked-window hashes of benchmark items, and the matching of texts against them."""
 
     def __init__(self, items: list[tuple[int, str]], min_words: int, min_share: float):
         self.min_words, self.min_share = min_words, min_share
-        split = [(item, words) for item, text in items if (words := words_of(text))]
+        split = [(item, words) for item, text in items if (words := [w for w in map(plain_word, words_of(text)) if w])]
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(itertools.chain.from_iterable(w for _, w in split)), 1)}
+        self.spellings: dict[bytes, int] = {}
         self.items = np.array([item for item, _ in split], np.int64)
         # A passage of twice the length or more has a half that is as good.
         masks = masks_for(min_words, 2 * min_words - 1, min_share)
-        self.gap = gap = [0] * (1 + max(map(max, masks)))
+        self.gap = gap = np.zeros(1 + max(map(max, masks)), np.int64)
         self.flat = np.array([n for _, words in split for n in (*map(self.numbers.get, words), *gap)], np.int64)
         self.bounds = np.cumsum([0, *(len(words) + len(gap) for _, words in split)])
         self.sizes = np.array([len(words) for _, words in split], np.int64)
@@ -94,11 +105,23 @@ class Passages:
             whole &= part > 0
         return keys * np.uint64(0xBF58476D1CE4E5B9), whole
 
+    def _numbered(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a text's words (0 if no item has the word) and their places; bare punctuation is left out."""
+        words, known = words_of(text), self.spellings
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in words:
+            if word not in known:
+                plain = plain_word(word)
+                known[word] = self.numbers.get(plain, 0) if plain else -1
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        places = np.flatnonzero(numbers >= 0)
+        return numbers[places], places
+
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the stretches that match an item, at most one for each item and alignment."""
-        get = self.numbers.get
-        split = [[get(w, 0) for w in words_of(t)] for t in texts]
-        flat = np.fromiter(itertools.chain.from_iterable(itertools.chain(s, self.gap) for s in split), np.int64)
+        split, places = zip(*map(self._numbered, texts)) if texts else ((), ())
+        flat = np.concatenate([np.empty(0, np.int64), *itertools.chain.from_iterable((s, self.gap) for s in split)])
         starts = np.cumsum([0, *(len(s) + len(self.gap) for s in split)])
         lined: set[tuple[int, int, int]] = set()
         for mask, table, at, seen in self.tables:
@@ -114,10 +137,11 @@ class Passages:
         for doc, item, shift in sorted(lined):
             first, last = max(0, shift), min(len(split[doc]), shift + int(self.sizes[item]))
             base = int(self.bounds[item]) - shift
-            equal = np.array(split[doc][first:last]) == self.flat[base + first:base + last]
+            equal = split[doc][first:last] == self.flat[base + first:base + last]
             start, end = longest_stretch(equal, min(self.min_words, int(self.sizes[item])), self.min_share)
             if end:
-                found[doc].append({"item_id": int(self.items[item]), "start_word": first + start, "n_words": end - start, "n_equal": int(equal[start:end].sum())})
+                start_word, last_word = (int(places[doc][first + i]) for i in (start, end - 1))
+                found[doc].append({"item_id": int(self.items[item]), "start_word": start_word, "n_words": last_word + 1 - start_word, "n_equal": int(equal[start:end].sum())})
         return found
 
 
@@ -144,7 +168,10 @@ def benchmark_matches(text: Column, benchmark: DataFrame, min_words: int = 13, m
 
     A stretch counts from ``min_words`` words (or the whole item, if shorter)
     on, with ``min_share`` of its words equal at their places; the longest one
-    is given. Items with the same text count as the one with the smallest id. The benchmark is sent to the tasks in
+    is given. Words are compared without case and punctuation; ``start_word``
+    and ``n_words`` are its place among all words between white space, bare
+    punctuation included. Items with the same text count as the one with the
+    smallest id. The benchmark is sent to the tasks in
     slices of about ``slice_chars`` characters, so its size has no limit.
     """
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
