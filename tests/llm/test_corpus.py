@@ -118,6 +118,16 @@ def test_passages_are_found_wherever_their_words_are_changed():
         assert [(m["n_words"], m["n_equal"]) for m in found] == [(60, 48)]
 
 
+def test_short_items_are_found_as_a_whole():
+    for size in range(1, 13):
+        passages = decontamination.Passages([(1, " ".join(WORDS[:size])), (2, " ".join(WORDS[20:50]))], 13, 0.8)
+        changes = [at for n in range(min(size, 3) + 1) for at in itertools.combinations(range(size), n)]
+        texts = [" ".join(["a", *("q" if i in at else w for i, w in enumerate(WORDS[:size])), "b"]) for at in changes]
+        for at, found in zip(changes, passages.matches(texts)):
+            assert [(m["item_id"], m["start_word"], m["n_words"], m["n_equal"]) for m in found] == ([(1, 1, size, size - len(at))] if 5 * len(at) <= size else [])
+    assert decontamination.Passages([], 13, 0.8).matches(["a b", None]) == [[], []]
+
+
 def test_passages_are_found_in_any_case_and_punctuation():
     item = "Où était l’élève, señor Núñez? Die Straße — so heißt es — führte über Öland nach Århus."
     passages = decontamination.Passages([(1, item), (2, "?!")], 13, 0.8)

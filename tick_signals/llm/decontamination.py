@@ -30,6 +30,8 @@ MASK_WORDS, MASK_REACH, MASK_COUNT = 6, 10, 4
 PATTERNS = 200_000
 #: Room for rounding when shares of words are compared.
 ROUNDING = 1e-9
+#: What isn't a letter or digit in ASCII.
+ASCII_MARKS = bytes(i for i in range(128) if not chr(i).isalnum())
 #: Spellings whose numbers a task remembers at a time.
 REMEMBERED = 1 << 20
 MATCH = StructType([StructField("item_id", LongType()), StructField("start_word", IntegerType()), StructField("n_words", IntegerType()), StructField("n_equal", IntegerType())])
@@ -64,10 +66,25 @@ def _clear(patterns: np.ndarray, mask: tuple[int, ...], n: int) -> np.ndarray:
 
 def plain_word(word: bytes) -> str:
     """The letters, marks and digits of a word without regard to case; empty if it has none."""
+    if word.isascii():
+        return word.translate(None, ASCII_MARKS).decode().lower()
     text = unicodedata.normalize("NFKC", word.decode("utf-8", "surrogatepass").casefold())
     return text if text.isalnum() else "".join(c for c in text if unicodedata.category(c)[0] in "LMN")
 
 
+class Spellings(dict):
+    """Numbers of words by how they are written, each found once: 0 if no item has the word, -1 for bare punctuation."""
+
+    def __init__(self, numbers: dict[str, int]):
+        super().__init__()
+        self.numbers = numbers
+
+    def __missing__(self, word: bytes) -> int:
+        plain = plain_word(word)
+        self[word] = number = self.numbers.get(plain, 0) if plain else -1
+        return number
+
+
 class Passages:
     """Masked-window hashes of benchmark items, and the matching of texts against them."""
 
@@ -75,46 +92,49 @@ class Passages:
         self.min_words, self.min_share = min_words, min_share
         split = [(item, words) for item, text in items if (words := [w for w in map(plain_word, words_of(text)) if w])]
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(itertools.chain.from_iterable(w for _, w in split)), 1)}
-        self.spellings: dict[bytes, int] = {}
+        self.spellings = Spellings(self.numbers)
         self.items = np.array([item for item, _ in split], np.int64)
-        # A passage of twice the length or more has a half that is as good.
-        masks = masks_for(min_words, 2 * min_words - 1, min_share)
-        self.gap = gap = np.zeros(1 + max(map(max, masks)), np.int64)
+        self.sizes = np.array([len(words) for _, words in split], np.int64)
+        least = np.minimum(self.sizes, min_words)
+        masks: dict[tuple[int, ...], list[int]] = {}
+        for n in np.unique(least).tolist():
+            # A short item counts as a whole; a passage of twice the least length or more has a half that is as good.
+            for mask in masks_for(n, n if n < min_words else 2 * n - 1, min_share):
+                masks.setdefault(mask, []).append(n)
+        self.gap = gap = np.zeros(1 + max(map(max, masks), default=0), np.int64)
         self.flat = np.array([n for _, words in split for n in (*map(self.numbers.get, words), *gap)], np.int64)
         self.bounds = np.cumsum([0, *(len(words) + len(gap) for _, words in split)])
-        self.sizes = np.array([len(words) for _, words in split], np.int64)
+        least = np.repeat(least, self.sizes + len(gap))
         self.tables = []
-        for mask in masks:
-            keys, whole = self._keys(self.flat, mask)
-            at = np.flatnonzero(whole)
-            order = np.argsort(keys[at], kind="stable")
-            keys, at = keys[at][order], at[order]
+        for mask, lengths in masks.items():
+            keys, at = self._keys(self.flat, mask)
+            mine = np.flatnonzero(np.isin(least[at], lengths))
+            order = mine[np.argsort(keys[mine], kind="stable")]
+            keys, at = keys[order], at[order]
             seen = np.zeros(1 << 20, bool)
             seen[keys >> np.uint64(44)] = True
             self.tables.append((mask, keys, at, seen))
 
     @staticmethod
     def _keys(flat: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each masked window, and whether all its words are known."""
-        n = max(0, len(flat) - mask[-1])
-        keys, whole = np.zeros(n, np.uint64), np.ones(n, bool)
+        """Hashes of the masked windows whose words are all known, and their places."""
+        n, known = max(0, len(flat) - mask[-1]), flat > 0
+        whole = np.ones(n, bool)
+        for offset in mask:
+            whole &= known[offset:offset + n]
+        at = np.flatnonzero(whole)
+        keys = np.zeros(len(at), np.uint64)
         for offset in mask:
-            part = flat[offset:offset + n]
-            keys = (keys ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            keys = (keys ^ flat[at + offset].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(29)
-            whole &= part > 0
-        return keys * np.uint64(0xBF58476D1CE4E5B9), whole
+        return keys * np.uint64(0xBF58476D1CE4E5B9), at
 
     def _numbered(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of a text's words (0 if no item has the word) and their places; bare punctuation is left out."""
-        words, known = words_of(text), self.spellings
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in words:
-            if word not in known:
-                plain = plain_word(word)
-                known[word] = self.numbers.get(plain, 0) if plain else -1
-        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        if len(self.spellings) > REMEMBERED:
+            self.spellings.clear()
+        words = words_of(text)
+        numbers = np.fromiter(map(self.spellings.__getitem__, words), np.int64, len(words))
         places = np.flatnonzero(numbers >= 0)
         return numbers[places], places
 
@@ -125,9 +145,10 @@ class Passages:
         starts = np.cumsum([0, *(len(s) + len(self.gap) for s in split)])
         lined: set[tuple[int, int, int]] = set()
         for mask, table, at, seen in self.tables:
-            keys, whole = self._keys(flat, mask)
-            here = np.flatnonzero(whole & seen[keys >> np.uint64(44)])
-            low, high = (np.searchsorted(table, keys[here], side) for side in ("left", "right"))
+            keys, here = self._keys(flat, mask)
+            likely = seen[keys >> np.uint64(44)]
+            keys, here = keys[likely], here[likely]
+            low, high = (np.searchsorted(table, keys, side) for side in ("left", "right"))
             for place, a, b in zip(here[high > low], low[high > low], high[high > low]):
                 doc = int(np.searchsorted(starts, place, "right")) - 1
                 for there in at[a:b]:
