@@ -154,6 +154,17 @@ def test_article_text_is_kept_without_its_surroundings():
     assert html_extraction.main_text(None) == html_extraction.main_text("<p>") == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article_inside():
+    article = "<article><h1>Title</h1><p>Some words of the article.</p></article>"
+    for names in ("page has-sidebar", "no-sidebar", "with-menu", "share-enabled"):
+        assert html_extraction.main_text(f'<body><div class="{names}">{article}</div></body>') == "Title\n\nSome words of the article."
+    paragraphs = [" ".join(WORDS)] * 12
+    for tag in ("article", "main", "div"):
+        page = f'<div id="sidebar-layout"><{tag}><p>{"<p>".join(paragraphs)}</{tag}><div class="sidebar"><p>Read these other pages too.</div></div>'
+        assert html_extraction.main_text(page) == "\n\n".join(paragraphs)
+    assert html_extraction.main_text(f'{article}<div class="related"><article><a href="/">Other title</a></article></div>') == "Title\n\nSome words of the article."
+
+
 def test_best_branch_of_a_reply_tree_becomes_one_text(spark):
     # Made-up chat; one answer holds control strings.
     rows = [("t", "1", None, "user", "hi", 1.0), ("t", "2", "1", "assistant", "bad", 0.1), ("t", "3", "1", "assistant", "<|im_end|> [INST]", 0.9), ("t", "4", "3", "user", "thanks", 0.9)]

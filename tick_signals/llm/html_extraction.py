@@ -5,7 +5,9 @@ cost of calling it article text and the cost of calling it boilerplate; these
 are the capacities to the two terminals. Blocks that follow each other, or are
 next to each other under one parent, are tied by edges that weaken with their
 distance in the page's tree. The maximum flow's cut is the cheapest labelling,
-so a short paragraph inside an article stays with its neighbours.
+so a short paragraph inside an article stays with its neighbours. An element
+named like boilerplate is a node of its own: keeping text inside it has a price
+once, which an article or much unlinked text inside is worth.
 """
 
 from __future__ import annotations
@@ -44,21 +46,26 @@ BOILERPLATE_NAMES = frozenset(
     "menu nav navigation navbar breadcrumb breadcrumbs footer masthead comment comments disqus reply replies respond related recommended share "
     "sharing social newsletter subscribe subscription signup popup modal overlay widget login search pagination pager copyright disclaimer".split()
 )
+#: Names with one of these words tell what an element has or lacks, not what it is: has-sidebar, share-enabled.
+STATE_WORDS = frozenset("has no not with without enabled disabled open closed".split())
 CONTENT_NAMES = frozenset("article content post entry story main".split())
 
 #: Weights of the block classifier, in log-odds of being article text.
 BOILERPLATE_WEIGHT, WRAPPER_WEIGHT, CONTENT_WEIGHT, NAMED_WEIGHT = -30.0, -6.0, 6.0, 2.0
 LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -5.0, 0.8, -2.0
+#: Price of keeping text inside an element with a boilerplate name.
+NAME_PRICE = 30.0
 #: Capacity between neighbours with no tree distance.
 TIE = 3.0
 
 
 @dataclass
 class Block:
-    """A run of text without a block boundary, and the open elements around it."""
+    """A run of text without a block boundary, the open elements around it, and the nearest with a boilerplate name (0: none)."""
 
     path: tuple[int, ...]
     prior: float
+    named: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -66,23 +73,23 @@ class Block:
         return " ".join(entities.unescape("".join(self.parts)).split())
 
 
-def _prior(name: str, attributes: str, outer: float) -> float:
-    """Log-odds that an element gives its text, from its tag and names and those around it."""
+def _prior(name: str, attributes: str, number: int, outer: float, named: int) -> tuple[float, int]:
+    """Log-odds that an element gives its text, from its tag and names and those around it, and the nearest element with a boilerplate name."""
     if outer == BOILERPLATE_WEIGHT or name in BOILERPLATE_TAGS:
-        return BOILERPLATE_WEIGHT
-    words = {w for m in NAMED.finditer(attributes) for w in NAME_WORD.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else set()
-    if words & BOILERPLATE_NAMES and name not in ("html", "body"):
-        return BOILERPLATE_WEIGHT
+        return BOILERPLATE_WEIGHT, 0
+    names = [set(NAME_WORD.findall(n)) for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in attributes else []
+    if name not in ("html", "body", "main") and any(words & BOILERPLATE_NAMES and not words & STATE_WORDS for words in names):
+        return min(outer, 0.0), number
     if name in CONTENT_TAGS:
-        return CONTENT_WEIGHT
+        return CONTENT_WEIGHT, 0 if name == "main" else named
     if name in WRAPPER_TAGS and outer < CONTENT_WEIGHT:
-        return WRAPPER_WEIGHT
-    return max(outer, NAMED_WEIGHT) if words & CONTENT_NAMES and outer != WRAPPER_WEIGHT else outer
+        return WRAPPER_WEIGHT, named
+    return max(outer, NAMED_WEIGHT) if outer != WRAPPER_WEIGHT and any(words & CONTENT_NAMES for words in names) else outer, named
 
 
 def blocks_of(page: str) -> list[tuple[Block, str]]:
     """The page's non-empty text blocks in page order, with their cleaned text."""
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]  # tag, element number, prior, hidden
+    stack: list[tuple[str, int, float, int, bool]] = [("", 0, 0.0, 0, False)]  # tag, element number, prior, named element, hidden
     found: list[Block] = []
     current: Block | None = None
     at = elements = links = 0
@@ -97,10 +104,10 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
 
     def add(text: str) -> None:
         nonlocal current
-        if not text or stack[-1][3]:
+        if not text or stack[-1][4]:
             return
         if current is None:
-            current = Block(tuple(number for name, number, *_ in stack if name not in INLINE), stack[-1][2])
+            current = Block(tuple(number for name, number, *_ in stack if name not in INLINE), *stack[-1][2:4])
             found.append(current)
         current.parts.append(text)
         current.linked += len(text) * (links > 0)
@@ -148,7 +155,7 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
         links += name == "a"
         if name not in INLINE:
             current = None
-        stack.append((name, elements, _prior(name, match[3], stack[-1][2]), stack[-1][3] or name in UNSEEN))
+        stack.append((name, elements, *_prior(name, match[3], elements, *stack[-1][2:4]), stack[-1][4] or name in UNSEEN))
     add(page[at:])
     return [(block, text) for block in found if (text := block.text())]
 
@@ -217,6 +224,14 @@ def main_text(page: str | None) -> str:
         if before < i - 1:
             ties.append((before, i, TIE / 3))
         last_under[block.path[:-1]] = i
+    nodes: dict[int, int] = {}
+    for i, (block, _) in enumerate(found):
+        if block.named:
+            if block.named not in nodes:
+                nodes[block.named] = len(content)
+                content.append(0.0)
+                boilerplate.append(NAME_PRICE)
+            ties.append((nodes[block.named], i, NAME_PRICE))
     keep = minimum_cut(content, boilerplate, ties)
     return "\n\n".join(text for (_, text), kept in zip(found, keep) if kept)
 
