@@ -2,11 +2,11 @@
 
 A string of 50 bytes is judged among its own kind: all places whose strings
 share the smallest hash of their 24-byte parts meet in one task. There the
-suffixes are ordered by a difference-cover scheme. Triples of bytes at two of
-three positions are sorted and named, names of neighbouring triples are sorted
-again until they span the string, the positions left out are merged in through
-the names next to them, and neighbours in the order with equal prefixes show
-the smallest document that holds each string.
+triples of bytes at two of three positions are sorted and named, and names of
+neighbouring triples are sorted again until they span 27 bytes. Two such names
+and the bytes around them make up a string, so equal strings get equal names,
+and the smallest document with a name holds the string first. No order of all
+suffixes is built.
 
 A first pass finds which of the smallest hashes occur in two documents or more,
 so text that is nowhere repeated is never sent. They are kept as a bit table of
