@@ -45,6 +45,12 @@ def test_large_families_are_joined_across_blocks(spark):
     assert whole == cut == dict(enumerate(group))
 
 
+def test_sets_of_one_size_fill_all_blocks_of_their_family(spark):
+    families = spark.range(6400).select(F.sha2(F.col("id").cast("string"), 256).cast("binary").alias("node"), F.lit("f").alias("family"), F.lit(56).cast("long").alias("n_shingles"))
+    sizes = [r["count"] for r in ngram_join._in_blocks(families, 100).groupBy("block").count().collect()]
+    assert len(sizes) == 64 and sum(sizes) == 6400 and max(sizes) < 200
+
+
 def test_repeated_strings_are_removed_as_by_brute_force(docs):
     texts = sorted(((i if i is not None else 2**63 - 1, (t or "").encode()) for i, t in TEXTS), key=lambda r: r[0])
     first, want = {}, {}

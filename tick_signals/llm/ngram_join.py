@@ -160,18 +160,23 @@ def _sets(frame: pd.DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
 
 
+def _in_blocks(families: DataFrame, block: int) -> DataFrame:
+    """``families`` with the number of ``blocks`` of each family and each set's ``block``, of about ``block`` sets with neighbouring sizes."""
+    part = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(1 << 20)) / (1 << 20)
+    # Sets of one size are put in order by a hash, so that the cuts split them too; another hash spreads what lies between two cuts.
+    families = families.withColumn("order", F.col("n_shingles") + part("node"))
+    cuts = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"), F.percentile_approx("order", [i / 64 for i in range(1, 64)], 1000).alias("cuts"))
+    at = F.size(F.filter("cuts", lambda c: c < F.col("order"))) + part("node", F.lit(1))
+    return families.join(cuts, "family").withColumn("block", F.floor(at * F.col("blocks") / 64).cast("int")).drop("order", "cuts")
+
+
 def _family_links(docs: DataFrame, families: DataFrame, n: int, share: tuple[int, int], block: int) -> DataFrame:
     """Edges between the sets of each family; ``families`` has node, family, doc (a row of ``docs``) and n_shingles."""
     @F.pandas_udf(BinaryType())
     def shingles(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_hashes(t, n).tobytes())
 
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    # Blocks hold neighbouring sizes: a hash only spreads sets of one size.
-    cuts = families.groupBy("family").agg(F.percentile_approx("n_shingles", [i / 64 for i in range(1, 64)], 1000).alias("cuts"))
-    at = F.size(F.filter("cuts", lambda c: c < F.col("n_shingles"))) + F.pmod(F.xxhash64("node"), F.lit(1000)) / 1000
-    placed = families.join(sizes, "family").join(cuts, "family").withColumn("block", F.floor(at * F.col("blocks") / 64).cast("int"))
-    placed = placed.select("node", "family", "blocks", "block", "doc")
+    placed = _in_blocks(families, block).select("node", "family", "blocks", "block", "doc")
     keyed = docs.select(F.struct("doc_id", _row_key(docs).alias("key")).alias("doc"), "text")
     members = staged(keyed.join(placed.hint("merge"), "doc").dropDuplicates(["node"]).select("node", "family", "blocks", "block", shingles("text").alias("shingles")), "ngram-families")
 
