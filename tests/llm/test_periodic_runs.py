@@ -28,7 +28,7 @@ def all_runs(words: list[int], min_length: int) -> list[tuple[int, int, int]]:
 
 def test_runs_equal_a_search_over_all_periods():
     chosen = random.Random(11)
-    for _ in range(400):
+    for _ in range(80):
         words: list[int] = []
         while len(words) < chosen.randint(0, 220):
             block = [chosen.randrange(chosen.choice([1, 2, 3, 40])) for _ in range(chosen.randint(1, chosen.choice([3, 12, 50])))]

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals.llm import hilbert_shards as hilbert
-from tick_signals.llm import html_extraction, lm_scoring, pii_spans, quality_rules, sentencepiece_codec, suffix_dedup
+from tick_signals.llm import html_extraction, lm_scoring, pii_spans, quality_rules, sentencepiece_codec, suffix_dedup, token_files
 from tick_signals.llm.common import sha256_hex, table
 from tick_signals.llm.decontamination import benchmark_matches
 from tick_signals.llm.ngram_join import jaccard_components
+from tick_signals.session import run_dir
 
 
 def curve_sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +77,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document without the 50-byte strings that earlier documents hold."""
     docs = suffix_dedup.without_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), with_text=False)
     return docs.select("doc_id", *[f"deduped.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def document_token_files(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes all documents as token files and digests what the files give back.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
+    """
+    path = run_dir(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(table(spark, sf_dir, "documents"), path, tokenizer, end=2)
+    read = token_files.read_tokens(spark, path)
+    digests = read.select("part", "block", "skipped", "key", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+    return token_files.with_starts(digests, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
