@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,14 +33,16 @@ def test_words_have_the_tokens_of_their_text(tokenizer):
     @settings(deadline=None, max_examples=300)
     @given(st.text(st.sampled_from("ab'sé́Σİ\u09581٣. ,!?:;\n\t _-|<>") | st.characters(codec="utf-8")))
     def same(text):
-        assert encoder(text) == encoder.encode(text)
+        tokens, sizes = encoder(pa.array(["of", None, text, text]))
+        own = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert sizes.tolist()[1:] == [0, len(own), len(own)] and tokens[sizes[0]:].tolist() == [*own, *own]
 
     same()
 
 
-@pytest.mark.parametrize("block_tokens", [1, 20, 1_000_000])
-def test_documents_are_read_in_key_order_with_their_tokens(spark, tmp_path, monkeypatch, tokenizer, block_tokens):
-    monkeypatch.setattr(token_files, "BLOCK_TOKENS", block_tokens)
+@pytest.mark.parametrize("block_texts", [1, 3, 1000])
+def test_documents_are_read_in_key_order_with_their_tokens(spark, tmp_path, monkeypatch, tokenizer, block_texts):
+    monkeypatch.setattr(token_files, "BLOCK_TEXTS", block_texts)
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS hash")
     path = str(tmp_path / "tokens")
     token_files.write_tokens(docs, path, tokenizer, end=2)

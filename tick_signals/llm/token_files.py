@@ -1,7 +1,7 @@
 """Token numbers of a corpus in compact files, in the order of the documents' keys.
 
-A file holds blocks of about a million tokens, one row each, that need nothing
-else to be read:
+A file holds blocks of up to a thousand documents, one row each, that need
+nothing else to be read:
 
 ``part``, ``block``
     Place of the block: blocks sorted by both are the corpus in key order.
@@ -23,23 +23,26 @@ lost executor or a repeated task leaves neither gaps nor copies.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Tokens after which a block ends, with the document that reaches them.
-BLOCK_TOKENS = 1_000_000
+#: Documents in a block, at most.
+BLOCK_TEXTS = 1000
 #: Words whose tokens a worker remembers, at about 250 bytes each.
 KNOWN_WORDS = 1_000_000
-CLOSING_MARKS = b".,;:!?"
+CLOSING_MARKS = ".,;:!?"
 
 NUMBER = np.dtype("<u4")
 #: Bytes of each of the four places that a control byte describes.
@@ -49,12 +52,15 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 def pack(places: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of non-negative numbers below 2^32."""
     raw = places.astype(NUMBER)
-    lengths = 1 + (raw >= 1 << 8) + (raw >= 1 << 16) + (raw >= 1 << 24)
+    longest = 1 + sum(int(raw.max(initial=0)) >= 1 << bits for bits in (8, 16, 24))
+    lengths = np.ones(len(raw), np.uint8)
+    for byte in range(1, longest):
+        lengths += raw >= 1 << 8 * byte
     codes = np.zeros(-(-len(raw) // 4) * 4, np.uint8)
     codes[:len(raw)] = lengths - 1
-    control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    used = np.arange(4) < lengths[:, None]
-    return control.sum(axis=1, dtype=np.uint8).tobytes(), raw.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    used = np.arange(longest, dtype=np.uint8) < lengths[:, None]
+    return control.tobytes(), raw.view(np.uint8).reshape(-1, 4)[:, :longest][used].tobytes()
 
 
 def unpack(control: bytes, data: bytes, size: int) -> np.ndarray:
@@ -69,52 +75,89 @@ def unpack(control: bytes, data: bytes, size: int) -> np.ndarray:
     return places
 
 
+class Spelling(dict):
+    """Letters as a tokenizer writes them before it looks up pieces, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(chr(letter))
+        self[letter] = written = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return written
+
+
 class TextEncoder(dict):
-    """Token numbers of texts, as little-endian bytes.
+    """Token numbers of texts.
 
     Where the tokenizer drops white space and cuts at punctuation, a text's
     tokens are those of its words, and each word is looked up once; the
-    entries of this dictionary are the known words. Other tokenizers get
-    whole texts.
+    entries of this dictionary are the known words, with their tokens as
+    bytes. Words of letters alone then skip the tokenizer's regular
+    expressions. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        parts = b"".join(map(self.encode, ("Some", "words", ",", "here", ".")))
-        self.by_word = parts == self.encode("Some words,\n here.")
+        parts = b"".join(map(self.encode, ("Some", "wörds", ",", "here", ".")))
+        self.by_word = parts == self.encode("Some wörds,\n here.")
+        if self.by_word:
+            self.spelling = Spelling(self.tokenizer)
+            self.by_letter = all(self.pieces(word) == self.encode(word) for word in ("Some", "wörds", "ОДНО", "字"))
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, NUMBER).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        stem = word.rstrip(CLOSING_MARKS)
-        # After a letter or digit, marks are tokens of their own; after an accent that stays apart they may not be.
-        if stem != word and normalize("NFC", stem.decode().lower())[-1:].isalnum():
-            found = self[stem] + self[word[len(stem):]]
+    def pieces(self, letters: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.spelling))]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if self.by_letter and word.isalpha() and is_normalized("NFC", word):
+            found = self.pieces(word)
         else:
-            found = self.encode(word.decode())
+            stem = word.rstrip(CLOSING_MARKS)
+            # After a letter or digit, marks are tokens of their own; after an accent that stays apart they may not be.
+            if stem != word and normalize("NFC", stem.lower())[-1:].isalnum():
+                return self[stem] + self[word[len(stem):]]
+            found = self.encode(word)
         self[word] = found
         return found
 
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self.encode(text)
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts one after another, and how many each has."""
+        texts = pc.fill_null(texts, "")
+        if not self.by_word:
+            found = list(map(self.encode, texts.to_pylist()))
+            return np.frombuffer(b"".join(found), np.uint32), np.array(list(map(len, found)), np.int64) // 4
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = pc.ascii_split_whitespace(texts)
+        different = words.flatten().dictionary_encode()
+        found = list(map(self.__getitem__, different.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        sizes = np.array(list(map(len, found)), np.int64) // 4
+        which = different.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        tokens = np.frombuffer(b"".join(found), np.uint32)[np.repeat(shift, sizes[which]) + np.arange(ends[-1])]
+        return tokens, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: bytes) -> TextEncoder:
+    """One encoder for all tasks of a worker, with the words it knows."""
+    return TextEncoder(tokenizer)
 
-def _block(keys: pa.Array, texts: list[bytes]) -> dict[str, pa.Array]:
-    tokens = np.frombuffer(b"".join(texts), NUMBER)
+
+def _block(tokens: np.ndarray, sizes: np.ndarray, keys: pa.Array) -> dict[str, pa.Array]:
     counts = np.bincount(tokens)
     ranked = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
     place = np.zeros(len(counts), NUMBER)
     place[ranked] = np.arange(len(ranked))
     control, data = pack(place[tokens])
-    sizes = pa.array([len(text) // NUMBER.itemsize for text in texts], pa.int64())
     one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
-    return {"keys": one(keys), "sizes": one(sizes), "ranked": pa.array([ranked.astype(NUMBER).tobytes()]), "control": pa.array([control]), "data": pa.array([data])}
+    return {"keys": one(keys), "sizes": one(pa.array(sizes)), "ranked": pa.array([ranked.astype(NUMBER).tobytes()]), "control": pa.array([control]), "data": pa.array([data])}
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text") -> None:
@@ -122,33 +165,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, key: str
 
     ``tokenizer`` is the path of a tokenizers file on the driver. Documents
     are sorted by key (nulls first), those with equal keys by a hash of their
-    texts; null and empty texts have only the end number. A task holds a
-    block and one batch of texts in memory at a time.
+    texts; null and empty texts have only the end number. A task holds one
+    batch of texts and one block in memory at a time.
     """
     model = Path(tokenizer).read_bytes()
     binary = [StructField(name, BinaryType()) for name in ("ranked", "control", "data")]
     schema = StructType([StructField("part", LongType()), StructField("block", LongType()), StructField("keys", ArrayType(docs.schema[key].dataType)), StructField("sizes", ArrayType(LongType())), *binary])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder, last = TaskContext.get().partitionId(), TextEncoder(model), np.array([end], NUMBER).tobytes()
-        number, size, keys, texts = 0, 0, [], []
-
-        def finished() -> pa.RecordBatch:
-            place = {"part": pa.array([part], pa.int64()), "block": pa.array([number], pa.int64())}
-            return pa.RecordBatch.from_pydict(place | _block(pa.concat_arrays(keys), texts))
-
+        encoder, part, block = _encoder(model), TaskContext.get().partitionId(), 0
         for batch in batches:
-            first = 0
-            for at, words in enumerate(batch["text"]):
-                texts.append(encoder(words.as_py()) + last)
-                size += len(texts[-1]) // NUMBER.itemsize
-                if size >= BLOCK_TOKENS:
-                    keys.append(batch["key"][first:at + 1])
-                    yield finished()
-                    first, number, size, keys, texts = at + 1, number + 1, 0, [], []
-            keys.append(batch["key"][first:])
-        if texts:
-            yield finished()
+            for first in range(0, batch.num_rows, BLOCK_TEXTS):
+                docs = batch.slice(first, BLOCK_TEXTS)
+                tokens, sizes = encoder(docs["text"])
+                stored = _block(np.insert(tokens, np.cumsum(sizes), end), sizes + 1, docs["key"])
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part]), "block": pa.array([block])} | stored)
+                block += 1
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     ordered = rows.repartitionByRange("key", "hash").sortWithinPartitions("key", "hash")
