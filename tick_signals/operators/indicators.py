@@ -66,13 +66,33 @@ def sequence_indicators(
     are scored in parallel segments cut on ``split_on`` (see
     :func:`segments.split_keys`).
     """
-    if period < 1:
+    unique, w = _with_deltas(ticks, period, order, key, rows_per_segment, split_on)
+    g, loss = _frame_sums(w, period)
+    scored = unique.withColumn("_pos", F.row_number().over(w)).withColumn("_g", g).withColumn("_l", loss)
+    warm = F.col("_pos") >= F.lit(period)
+    out = (
+        scored.where(~F.col(segments.CONTEXT))
+        .withColumn("avg_gain", F.when(warm, F.col("_g") / F.lit(float(period))))
+        .withColumn("avg_loss", F.when(warm, F.col("_l") / F.lit(float(period))))
+        .withColumn("rsi", F.when(warm, rsi_from_sums(F.col("_g"), F.col("_l"))))
+    )
+    return out.drop("_price", "_pos", "_g", "_l", segments.SEGMENT, segments.CONTEXT)
+
+
+def _with_deltas(
+    ticks: DataFrame, context: int, order: str | Sequence[str], key: str, rows_per_segment: int | None, split_on: str | None = None
+) -> tuple[DataFrame, Window]:
+    """Distinct ticks with ``_price`` (NULL when missing) and ``delta``, and the window that holds them in order.
+
+    Segments of hot keys start with ``context`` flagged rows of the one before.
+    """
+    if context < 1:
         raise ValueError("period must be at least 1")
     cols = order_columns(order)
     if cols[-1] != "seq":
         cols = (*cols, "seq")
     base = ticks.withColumn("_price", missing_as_null(F.col("price")))
-    split = segments.segment_keys(base, key, cols, period, rows_per_segment, split_on, copies_of="seq")
+    split = segments.segment_keys(base, key, cols, context, rows_per_segment, split_on, copies_of="seq")
     w = segments.segment_window(key, cols)
     # Copies of one record sort next to each other; keep the first.
     unique = (
@@ -80,24 +100,34 @@ def sequence_indicators(
         .where(F.col("_first"))
         .drop("_first")
     )
-    delta = F.col("_price") - F.lag("_price").over(w)
-    with_delta = unique.withColumn("delta", delta)
+    return unique.withColumn("delta", F.col("_price") - F.lag("_price").over(w)), w
+
+
+def _frame_sums(w: Window, period: int) -> tuple[Column, Column]:
+    """Summed gains and losses of a tick and the ``period - 1`` before it."""
     frame = w.rowsBetween(-(period - 1), 0)
     gain = F.when(F.col("delta") > 0, F.col("delta")).otherwise(F.lit(0.0))
     loss = F.when(F.col("delta") < 0, -F.col("delta")).otherwise(F.lit(0.0))
-    scored = (
-        with_delta.withColumn("_pos", F.row_number().over(w))
-        .withColumn("_g", F.sum(gain).over(frame))
-        .withColumn("_l", F.sum(loss).over(frame))
-    )
-    warm = F.col("_pos") >= F.lit(period)
-    out = (
-        scored.where(~F.col(segments.CONTEXT))
-        .withColumn("avg_gain", F.when(warm, F.col("_g") / F.lit(float(period))))
-        .withColumn("avg_loss", F.when(warm, F.col("_l") / F.lit(float(period))))
-        .withColumn("rsi", F.when(warm, rsi_from_sums(F.col("_g"), F.col("_l"))))
-    )
-    return out.drop("_price", "_pos", "_g", "_l", segments.SEGMENT, segments.CONTEXT)
+    return F.sum(gain).over(frame), F.sum(loss).over(frame)
+
+
+def with_rsis(
+    ticks: DataFrame,
+    periods: Sequence[int],
+    order: str | Sequence[str] = "event",
+    key: str = "symbol",
+    rows_per_segment: int | None = segments.DEFAULT_ROWS_PER_SEGMENT,
+) -> DataFrame:
+    """Ticks plus ``rsi_<period>`` for several periods in one pass, and ``position``.
+
+    ``position`` is 1 on a key's first tick only; in later segments of a hot
+    key it starts above that.
+    """
+    scored, w = _with_deltas(ticks, max(periods), order, key, rows_per_segment)
+    sums = {f"_{name}{p}": column for p in periods for name, column in zip("gl", _frame_sums(w, p))}
+    scored = scored.withColumns({"position": F.row_number().over(w), **sums}).where(~F.col(segments.CONTEXT))
+    rsi = {f"rsi_{p}": F.when(F.col("position") >= p, rsi_from_sums(F.col(f"_g{p}"), F.col(f"_l{p}"))) for p in periods}
+    return scored.withColumns(rsi).drop("_price", "delta", *sums, segments.SEGMENT, segments.CONTEXT)
 
 
 def with_delta(ticks: DataFrame, order: str | Sequence[str] = "event", key: str = "symbol", **kw) -> DataFrame:

@@ -14,6 +14,7 @@ SELL = "SELL"
 HOLD = "HOLD"
 BUY_BELOW = 30.0
 SELL_ABOVE = 70.0
+THRESHOLD_TOLERANCE = 1e-9
 SIGNAL_COLUMNS = ("symbol", "timestamp", "price", "signal")
 
 
@@ -61,6 +62,11 @@ def score_ticks(
     return with_signal(scored)
 
 
+def settled_signal(rsi: Column) -> Column:
+    """:func:`signal_for` where an RSI within 1e-9 of a threshold counts as on it, so that rounding decides no trade."""
+    return signal_for(rsi, BUY_BELOW - THRESHOLD_TOLERANCE, SELL_ABOVE + THRESHOLD_TOLERANCE)
+
+
 def to_signal_rows(scored: DataFrame) -> DataFrame:
     """Scored ticks as the four stored columns; ``rsi`` and ``seq`` are not kept."""
     return scored.select(*SIGNAL_COLUMNS)

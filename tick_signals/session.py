@@ -67,3 +67,9 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller made in this same run; an absent one is fine."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)

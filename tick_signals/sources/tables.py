@@ -66,20 +66,3 @@ def read_messages(spark: SparkSession, source: str, streaming: bool = False, **o
         return stream_table(spark, source, "tick_messages", options.get("max_files_per_trigger"))
     df = read_table(spark, source, "tick_messages")
     return spread(df) if options.get("spread", False) else df
-
-
-def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
-    """Records of a Kafka topic as ``(seq, value)``: offset and body.
-
-    Starts at the earliest offset so nothing that arrived while the job was
-    down is skipped. Needs the Spark Kafka connector on the classpath.
-    """
-    reader = spark.readStream if streaming else spark.read
-    raw = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .load()
-    )
-    return raw.selectExpr("offset AS seq", "value")

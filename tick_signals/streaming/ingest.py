@@ -7,7 +7,9 @@ frames to a quarantine folder with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tick_signals.operators import frames as fr
@@ -17,7 +19,7 @@ from tick_signals.sources import records as rec
 def start_ingest(
     frames: DataFrame,
     aliases: DataFrame,
-    sink: str,
+    sink: str | Callable[[DataFrame, int], None],
     rejects: str,
     checkpoint: str,
     zone: str = "UTC",
@@ -32,16 +34,23 @@ def start_ingest(
     store. Each micro-batch writes its records under
     ``sink/batch=<id>`` and its rejects under ``rejects/batch=<id>``,
     replacing whatever a failed attempt of the same batch left there.
+    ``sink`` may also be a function that publishes the records
+    ``(seq, key, value)`` of a batch, given its number, to a topic.
     """
     unique = frames.dropDuplicates(["seq"])
 
+    def to_folder(records: DataFrame, batch_id: int) -> None:
+        rec.publish_records(records, f"{sink}/batch={batch_id}", mode="overwrite")
+
+    publish = sink if callable(sink) else to_folder
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = fr.classify_frames(batch.select("seq", "value")).persist()
         try:
             good = classified.where("reason IS NULL")
             bad = classified.where("reason IS NOT NULL").select("seq", "value", "reason")
             records = fr.encode_ticks(fr.normalize_trades(good, aliases, zone))
-            rec.publish_records(records, f"{sink}/batch={batch_id}", mode="overwrite")
+            publish(records, batch_id)
             bad.write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
         finally:
             classified.unpersist()

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tick_signals.operators import history, messages, views
-from tick_signals.session import list_names, path_exists
+from tick_signals.session import list_names, path_exists, remove_own
 from tick_signals.sources import signal_table as st
 
+#: Batches whose staged upserts and history stay on disk.
+KEPT_BATCHES = 2
 HISTORY_SCHEMA = "symbol STRING, timestamp TIMESTAMP, price DOUBLE"
 
 
@@ -64,13 +66,16 @@ def process_batch(
     work: str,
     period: int = 6,
     depth: int = history.HISTORY_DEPTH,
+    record_id: tuple[str, ...] = ("seq",),
 ) -> None:
-    """Score one micro-batch of messages ``(seq, value)`` and upsert it into ``table``."""
-    decoded = messages.classify_messages(batch.select("seq", "value")).persist()
+    """Score one micro-batch of messages (``record_id`` and ``value``) and upsert it into ``table``."""
+    # The last part of a record's id gives a symbol's ticks their order.
+    numbered = batch.select(*record_id[:-1], F.col(record_id[-1]).alias("seq"), "value")
+    decoded = messages.classify_messages(numbered, keep=(*record_id[:-1], "seq")).persist()
     try:
         if decoded.isEmpty():
             return
-        rejects = decoded.where("reason IS NOT NULL").select("seq", "reason")
+        rejects = decoded.where("reason IS NOT NULL").select(*record_id[:-1], F.col("seq").alias(record_id[-1]), "reason")
         rejects.write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}")
         accepted = decoded.where("reason IS NULL").select("seq", "symbol", "price", "volume", "timestamp", "time_str")
         previous = history_before(spark, work, batch_id)
@@ -100,22 +105,36 @@ def start_signal_pipeline(
     period: int = 6,
     depth: int = history.HISTORY_DEPTH,
     available_now: bool = False,
+    record_id: tuple[str, ...] = ("seq",),
 ) -> StreamingQuery:
-    """Start the processor over a stream of ``(seq, published_at, value)`` messages.
+    """Start the processor over a stream of messages: ``record_id`` and ``value``.
+
+    ``record_id`` names a record: its seq, or partition and offset for a topic
+    with several partitions, where all of a symbol's records share one. A
+    symbol's ticks are scored in the order of the last part.
 
     ``work`` holds the versioned history and quarantined messages; both it
-    and ``checkpoint`` must survive restarts. Copies of a message (same seq)
+    and ``checkpoint`` must survive restarts. Copies of a message (same id)
     are dropped however late they come; messages that land late are scored in
-    the batch they arrive in.
+    the batch they arrive in. What only a retry of a batch would need (staged
+    upserts and earlier history) is removed once the next batches are done.
     """
     if depth < period:
         raise ValueError("history depth must be at least the RSI period")
     st.ensure_signal_table(spark, table)
     seed_history(spark, table, work, depth)
-    unique = messages_stream.dropDuplicates(["seq"])
+    unique = messages_stream.dropDuplicates(list(record_id))
+    finished: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, table, work, period, depth)
+        process_batch(spark, batch, batch_id, table, work, period, depth, record_id)
+        finished.append(batch_id)
+        while len(finished) > KEPT_BATCHES:
+            oldest = finished.pop(0)
+            # A batch without messages leaves the history before it in use.
+            if path_exists(spark, f"{work}/history/{_version_name(finished[0] + 1)}"):
+                remove_own(spark, f"{work}/history/{_version_name(oldest + 1)}")
+            remove_own(spark, f"{work}/upserts/batch={oldest}")
 
     writer = unique.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
