@@ -8,16 +8,18 @@ resumes from the checkpoint instead of starting over.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tick_signals import schemas
-from tick_signals.operators import messages
-from tick_signals.session import run_dir
+from tick_signals.operators import candles, messages
+from tick_signals.session import path_exists, run_dir
 from tick_signals.sources import records as rec
 from tick_signals.sources import signal_table as st
 from tick_signals.sources.tables import read_messages, read_table, stream_table
-from tick_signals.streaming import ingest, processor, snapshot, stateful
+from tick_signals.streaming import ingest, processor, snapshot, stateful, summaries
 
 
 def stream_ingest(
@@ -107,3 +109,24 @@ def stream_signal_table(
     )
     query.awaitTermination()
     return st.read_signals(spark, table)
+
+
+def _summary_table(
+    spark: SparkSession, base: str, out: str, summarise: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None
+) -> DataFrame:
+    stream = read_messages(spark, base, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    summaries.start_summaries(spark, stream, f"{out}/table", f"{out}/work", summarise, combine, available_now=True).awaitTermination()
+    empty = summarise(spark.createDataFrame([], schemas.TICKS))
+    return spark.read.schema(empty.schema).parquet(f"{out}/table") if path_exists(spark, f"{out}/table") else empty
+
+
+def stream_candles(spark: SparkSession, base: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute price candles per symbol, kept current by a stream over the tick topic."""
+    out = run_dir(spark, "stream-candles", run_id)
+    return candles.candle_prices(_summary_table(spark, base, out, candles.candles, candles.combined_candles, max_files_per_trigger))
+
+
+def trading_bursts(spark: SparkSession, base: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bursts of trading per symbol, less than a minute between ticks, kept current by a stream over the tick topic."""
+    out = run_dir(spark, "trading-bursts", run_id)
+    return candles.burst_prices(_summary_table(spark, base, out, candles.bursts, candles.combined_bursts, max_files_per_trigger))

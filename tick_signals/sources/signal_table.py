@@ -57,7 +57,7 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def _stage(df: DataFrame, path: str) -> None:
+def stage_by_day(df: DataFrame, path: str) -> None:
     """Write rows with a ``day`` into day folders of a staging copy.
 
     Rows are grouped by day before the write, with adaptive execution
@@ -119,7 +119,7 @@ _DAY_FOLDER = "day="
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _staged_days(spark: SparkSession, folder: str) -> Column | None:
+def staged_days(spark: SparkSession, folder: str) -> Column | None:
     """A filter on ``day`` for the day folders under ``folder``; None when there are none.
 
     Listing folders reads no data. The list is bounded by the calendar days
@@ -155,14 +155,14 @@ def upsert_signals(
     staged_updates, merged = f"{stage}/updates", f"{stage}/merged"
     if not path_exists(spark, f"{merged}/_SUCCESS"):
         if not path_exists(spark, f"{staged_updates}/_SUCCESS"):
-            _stage(with_day(updates.select(*COLUMNS, "seq")), staged_updates)
-        days = _staged_days(spark, staged_updates)
+            stage_by_day(with_day(updates.select(*COLUMNS, "seq")), staged_updates)
+        days = staged_days(spark, staged_updates)
         if days is None:
             if not spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates).isEmpty():
                 raise RuntimeError(f"updates staged under {staged_updates} have no day folders")
             return path
         news = spark.read.schema(UPDATES_SCHEMA).parquet(staged_updates)
         stored = _read_stored(spark, path).where(days).select(*COLUMNS)
-        _stage(with_day(merge_signals(stored, news)), merged)
+        stage_by_day(with_day(merge_signals(stored, news)), merged)
     _write(_read_stored(spark, merged), path)
     return path
