@@ -103,9 +103,9 @@ def _with_deltas(
     return unique.withColumn("delta", F.col("_price") - F.lag("_price").over(w)), w
 
 
-def _frame_sums(w: Window, period: int) -> tuple[Column, Column]:
-    """Summed gains and losses of a tick and the ``period - 1`` before it."""
-    frame = w.rowsBetween(-(period - 1), 0)
+def _frame_sums(w: Window, period: int, back: int = 0) -> tuple[Column, Column]:
+    """Summed gains and losses of the tick ``back`` rows ago and the ``period - 1`` before it."""
+    frame = w.rowsBetween(-(period - 1) - back, -back)
     gain = F.when(F.col("delta") > 0, F.col("delta")).otherwise(F.lit(0.0))
     loss = F.when(F.col("delta") < 0, -F.col("delta")).otherwise(F.lit(0.0))
     return F.sum(gain).over(frame), F.sum(loss).over(frame)
@@ -120,13 +120,15 @@ def with_rsis(
 ) -> DataFrame:
     """Ticks plus ``rsi_<period>`` for several periods in one pass, and ``position``.
 
+    ``previous_rsi_<period>`` is that of the tick before, NULL on the first.
     ``position`` is 1 on a key's first tick only; in later segments of a hot
     key it starts above that.
     """
-    scored, w = _with_deltas(ticks, max(periods), order, key, rows_per_segment)
-    sums = {f"_{name}{p}": column for p in periods for name, column in zip("gl", _frame_sums(w, p))}
+    scored, w = _with_deltas(ticks, max(periods) + 1, order, key, rows_per_segment)
+    frames = {f"{name}rsi_{p}": (p, back) for p in periods for back, name in enumerate(("", "previous_"))}
+    sums = {f"_{part}_{name}": column for name, frame in frames.items() for part, column in zip("gl", _frame_sums(w, *frame))}
     scored = scored.withColumns({"position": F.row_number().over(w), **sums}).where(~F.col(segments.CONTEXT))
-    rsi = {f"rsi_{p}": F.when(F.col("position") >= p, rsi_from_sums(F.col(f"_g{p}"), F.col(f"_l{p}"))) for p in periods}
+    rsi = {name: F.when(F.col("position") - back >= p, rsi_from_sums(F.col(f"_g_{name}"), F.col(f"_l_{name}"))) for name, (p, back) in frames.items()}
     return scored.withColumns(rsi).drop("_price", "delta", *sums, segments.SEGMENT, segments.CONTEXT)
 
 
