@@ -47,3 +47,11 @@ def hourly_health(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") > SLOW_MS).alias("over_2s"), quantiles.alias("_q"),
     )
     return hours.select("*", F.get("_q", F.lit(0)).alias("delay_p50"), F.get("_q", F.lit(1)).alias("delay_p99")).drop("_q")
+
+
+def feed_trades(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``(seq, received_at, symbol, price)`` of the accepted frames of ``(seq, received_at, value)``, copies included."""
+    env = frames.with_trade_fields(frames.parse_envelope(raw, keep=("seq", "received_at")))
+    accepted = ~frames.is_other_channel(F.col("stream")) | F.col("stream").isNull()
+    found = env.where(accepted & frames.reject_reason().isNull()).select("seq", "received_at", F.try_variant_get("s", "$", "string").alias("raw_symbol"), "price")
+    return frames.map_symbols(found, aliases).select("seq", "received_at", "symbol", "price")

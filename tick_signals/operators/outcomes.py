@@ -1,21 +1,14 @@
-"""What prices did within some minutes after a signal.
-
-A range of fixed length always spans two neighbouring blocks of that length:
-the end of the block it starts in, and the beginning of the next. So running
-totals from the start and from the end of each block answer every range, with
-work in proportion to the ticks however many of them a range holds. Blocks
-also split a hot symbol by time.
-"""
+"""What prices did within some minutes after a signal."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tick_signals.functions.numbers import missing_as_null
-from tick_signals.operators import indicators, segments, signals
+from tick_signals.operators import indicators, ranges, segments, signals
 
 MINUTE = 60_000_000
 
@@ -31,13 +24,6 @@ def new_signals(ticks: DataFrame, period: int = indicators.PIPELINE_PERIOD, rows
     return scored.select("seq", "symbol", "timestamp", "price", signal.alias("signal"), is_new.alias("is_new"))
 
 
-def _totals(over: Window) -> Column:
-    """Running totals of the ticks in a window."""
-    price = F.col("_price")
-    at = F.when(price.isNotNull(), F.struct("_at", "seq", price.alias("price")))
-    return F.struct(F.count(price).over(over).alias("trades"), F.max(price).over(over).alias("high"), F.min(price).over(over).alias("low"), F.max(at).over(over).alias("last"))
-
-
 def outcomes(scored: DataFrame, minutes: Sequence[int]) -> DataFrame:
     """For each new signal and each number of minutes, the prices of the later ticks up to then.
 
@@ -46,21 +32,11 @@ def outcomes(scored: DataFrame, minutes: Sequence[int]) -> DataFrame:
     end do. Without any, ``trades`` is 0 and the prices are NULL.
     """
     span = F.explode(F.array(*map(F.lit, minutes))).alias("minutes")
-    at = F.unix_micros("timestamp").alias("_at")
-    length = F.col("minutes").cast("long") * F.lit(MINUTE)
-    ticks = scored.select("symbol", at, "seq", missing_as_null(F.col("price")).alias("_price"), span)
-    starts = scored.where("is_new").select("symbol", at, "seq", "timestamp", "signal", "price", span)
-    own = F.struct("seq", "timestamp", "signal", "price").alias("_signal")
-    asked = starts.select("symbol", "minutes", "_at", own).withColumn("_end", F.explode(F.array(F.lit(False), F.lit(True))))
-    asked = asked.withColumn("_at", F.col("_at") + F.when(F.col("_end"), length).otherwise(0))
-    line = ticks.unionByName(asked, allowMissingColumns=True).withColumn("_block", F.floor(F.col("_at") / length))
-    block = Window.partitionBy("symbol", "minutes", "_block")
-    # Whole values of the time order, so ticks at one time are in or out together.
-    until = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    part = line.withColumn("_until", _totals(until)).withColumn("_after", _totals(after)).where("_signal IS NOT NULL")
-    part = part.select("symbol", "minutes", "_signal", F.when(F.col("_end"), F.col("_until")).otherwise(F.col("_after")).alias("_t"))
-    both = part.groupBy("_signal.seq", "minutes").agg(
-        F.first("symbol").alias("symbol"), F.first("_signal").alias("_signal"), F.sum("_t.trades").alias("trades"), F.max("_t.high").alias("high"), F.min("_t.low").alias("low"), F.max("_t.last").alias("_last")
-    )
-    return both.select("seq", "minutes", "symbol", "_signal.timestamp", "_signal.signal", "_signal.price", "trades", "high", "low", F.col("_last.price").alias("last"))
+    at = F.unix_micros("timestamp").alias("at")
+    price = missing_as_null(F.col("price"))
+    ticks = scored.select("symbol", span, at, F.when(price.isNotNull(), F.struct("timestamp", "seq", price.alias("price"))).alias("tick"))
+    starts = scored.where("is_new").select("symbol", span, at, F.struct("seq", "timestamp", "signal", "price").alias("row"))
+    tick = F.col("tick")
+    totals = {"trades": (F.count, F.sum, tick), "high": (F.max, F.max, tick["price"]), "low": (F.min, F.min, tick["price"]), "last": (F.max, F.max, tick)}
+    found = ranges.with_totals(starts, ticks, ("symbol", "minutes"), F.col("minutes").cast("long") * F.lit(MINUTE), totals, from_start=False)
+    return found.select("row.seq", "minutes", "symbol", "row.timestamp", "row.signal", "row.price", "trades", "high", "low", F.col("last.price").alias("last"))

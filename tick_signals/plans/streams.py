@@ -8,6 +8,7 @@ resumes from the checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 
 from tick_signals import schemas
 from tick_signals.operators import candles, messages
+from tick_signals.operators.feed import feed_trades
 from tick_signals.session import path_exists, run_dir
 from tick_signals.sources import records as rec
 from tick_signals.sources import signal_table as st
 from tick_signals.sources.tables import read_messages, read_table, stream_table
-from tick_signals.streaming import ingest, processor, snapshot, stateful, summaries
+from tick_signals.streaming import cross_check, ingest, processor, snapshot, stateful, summaries
+
+#: How far a trade of the feed may be from a tick to count for its price.
+CHECK_REACH = dt.timedelta(minutes=5)
 
 
 def stream_ingest(
@@ -130,3 +135,15 @@ def trading_bursts(spark: SparkSession, base: str, run_id: str | None = None, ma
     """Bursts of trading per symbol, less than a minute between ticks, kept current by a stream over the tick topic."""
     out = run_dir(spark, "trading-bursts", run_id)
     return candles.burst_prices(_summary_table(spark, base, out, candles.bursts, candles.combined_bursts, max_files_per_trigger))
+
+
+def price_cross_check(
+    spark: SparkSession, base: str, reach: dt.timedelta = CHECK_REACH, run_id: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every tick of the topic with the prices at which the feed traded around its arrival, both read as streams."""
+    out = run_dir(spark, "price-cross-check", run_id)
+    decoded = messages.classify_messages(read_messages(spark, base, streaming=True, max_files_per_trigger=max_files_per_trigger), keep=("seq", "published_at"))
+    trades = feed_trades(stream_table(spark, base, "trade_frames", max_files_per_trigger), read_table(spark, base, "symbol_aliases"))
+    micros = reach // dt.timedelta(microseconds=1)
+    cross_check.start_cross_check(spark, cross_check.events(decoded.where("reason IS NULL"), trades), out, micros, available_now=True).awaitTermination()
+    return cross_check.checked_so_far(spark, out, micros)
