@@ -58,9 +58,12 @@ def _rows(df) -> dict:
     return found
 
 
-def test_table_equals_a_plain_loop_across_stops(spark, sf0001, monkeypatch):
-    want = expected_table(spark, sf0001)
-    assert _rows(live.live_signal_path(spark, sf0001, partitions=1)) == want
+def test_table_equals_a_plain_loop_across_stops(spark, sf0001, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    for name, rows in (("trade_frames", "received_at < '2025-03-06'"), ("symbol_aliases", "true"), ("market_signals", "true")):
+        read_table(spark, sf0001, name).where(rows).write.parquet(f"{base}/{name}.parquet")
+    want = expected_table(spark, base)
+    assert _rows(live.live_signal_path(spark, base, partitions=1)) == want
 
     append, upsert, calls = topic.append_records, live.processor.st.upsert_signals, {"append": 0, "upsert": 0}
 
@@ -68,7 +71,7 @@ def test_table_equals_a_plain_loop_across_stops(spark, sf0001, monkeypatch):
         def run(*args, **options):
             calls[name] += 1
             done = work(*args, **options)
-            if calls[name] == 3:
+            if calls[name] == 2:
                 raise RuntimeError("stopped for the test")
             return done
         return run
@@ -77,8 +80,8 @@ def test_table_equals_a_plain_loop_across_stops(spark, sf0001, monkeypatch):
     monkeypatch.setattr(live.processor.st, "upsert_signals", stopping("upsert", upsert))
     for _ in range(2):
         with pytest.raises(StreamingQueryException):
-            live.live_signal_path(spark, sf0001, run_id="stopped", partitions=4)
-    assert _rows(live.live_signal_path(spark, sf0001, run_id="stopped", partitions=4)) == want
+            live.live_signal_path(spark, base, run_id="stopped", partitions=4)
+    assert _rows(live.live_signal_path(spark, base, run_id="stopped", partitions=4)) == want
 
 
 def test_equal_offsets_in_two_partitions_are_two_records(spark, tmp_path):

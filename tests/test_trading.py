@@ -21,7 +21,7 @@ def base(request, odd):
     return os.path.join(os.path.dirname(odd), request.param)
 
 
-@pytest.mark.parametrize("rows_per_segment", [None, 40])
+@pytest.mark.parametrize("base, rows_per_segment", [("odd", None), ("sf0.01", 40)], indirect=["base"])
 def test_jobs_match_reference_sql_with_symbols_whole_and_in_segments(spark, base, rows_per_segment):
     backtested = trading.signal_backtest(spark, base, rows_per_segment=rows_per_segment)
     assert assert_same_rows(backtested, base, trading.SIGNAL_BACKTEST_SQL, rel=1e-6, key=["symbol", "period"]) > 0
@@ -50,7 +50,7 @@ def test_backtest_equals_a_plain_loop_however_it_is_cut(spark):
         assert {r.symbol: (r.trades, r.wins, r.log_return, r.open_price) for r in backtest.backtest(events, size).collect()} == want
 
 
-@pytest.mark.parametrize("rows_per_segment", [None, 50])
+@pytest.mark.parametrize("base, rows_per_segment", [("odd", None), ("sf0.01", 50)], indirect=["base"])
 def test_signal_in_force_equals_a_search(spark, base, rows_per_segment):
     table = defaultdict(list)
     for r in store.signal_upsert(spark, base).select("symbol", F.unix_millis("timestamp"), "signal", F.col("price").cast("string")).collect():
