@@ -1,7 +1,7 @@
 """Token numbers of a corpus in compact files, in the order of the documents' keys.
 
-A file holds blocks of up to a thousand documents, one row each, that need
-nothing else to be read:
+A file holds blocks of some thousand documents, one row each, that need nothing
+else to be read:
 
 ``part``, ``block``
     Place of the block: blocks sorted by both are the corpus in key order.
@@ -39,7 +39,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from tokenizers import Tokenizer
 
 #: Documents in a block, at most.
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 4000
 #: Words whose tokens a worker remembers, at about 250 bytes each.
 KNOWN_WORDS = 1_000_000
 CLOSING_MARKS = ".,;:!?"
@@ -114,12 +114,13 @@ class TextEncoder(dict):
         return array("I", [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.spelling))]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if self.by_letter and word.isalpha() and is_normalized("NFC", word):
+        if self.by_letter and word.isalpha() and (word.isascii() or is_normalized("NFC", word)):
             found = self.pieces(word)
         else:
             stem = word.rstrip(CLOSING_MARKS)
             # After a letter or digit, marks are tokens of their own; after an accent that stays apart they may not be.
-            if stem != word and normalize("NFC", stem.lower())[-1:].isalnum():
+            last = stem[-1:] if stem.isascii() else normalize("NFC", stem.lower())[-1:]
+            if stem != word and last.isalnum():
                 return self[stem] + self[word[len(stem):]]
             found = self.encode(word)
         self[word] = found
