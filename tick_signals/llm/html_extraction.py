@@ -15,7 +15,7 @@ from __future__ import annotations
 import html as entities
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.DOTALL)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.DOTALL)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
 
@@ -39,19 +39,21 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 
 CONTENT_TAGS = frozenset(("article", "main"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "menu", "dialog"))
-#: Wrappers that are boilerplate unless they hold an article themselves.
-WRAPPER_TAGS = frozenset(("form", "header"))
+#: Boilerplate unless it stands in an article or holds one.
+WRAPPER_TAG = "header"
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice alert sidebar "
     "menu nav navigation navbar breadcrumb breadcrumbs footer masthead comment comments disqus reply replies respond related recommended share "
     "sharing social newsletter subscribe subscription signup popup modal overlay widget login search pagination pager copyright disclaimer".split()
 )
+#: Names of what readers wrote. However long a thread is, it isn't the article.
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
 #: Names with one of these words tell what an element has or lacks, not what it is: has-sidebar, share-enabled.
 STATE_WORDS = frozenset("has no not with without enabled disabled open closed".split())
 CONTENT_NAMES = frozenset("article content post entry story main".split())
 
 #: Weights of the block classifier, in log-odds of being article text.
-BOILERPLATE_WEIGHT, WRAPPER_WEIGHT, CONTENT_WEIGHT, NAMED_WEIGHT = -30.0, -6.0, 6.0, 2.0
+BOILERPLATE_WEIGHT, PLAINLY_NAMED_WEIGHT, WRAPPER_WEIGHT, CONTENT_WEIGHT, NAMED_WEIGHT = -30.0, -15.0, -6.0, 6.0, 2.0
 LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -5.0, 0.8, -2.0
 #: Price of keeping text inside an element with a boilerplate name.
 NAME_PRICE = 30.0
@@ -61,11 +63,16 @@ TIE = 3.0
 
 @dataclass
 class Block:
-    """A run of text without a block boundary, the open elements around it, and the nearest with a boilerplate name (0: none)."""
+    """A run of text without a block boundary, and the numbers of the elements around it (0: none).
 
-    path: tuple[int, ...]
+    These are the innermost one that isn't inline, the nearest with a
+    boilerplate name, and the outermost form.
+    """
+
+    element: int
     prior: float
     named: int
+    form: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -78,21 +85,31 @@ def _prior(name: str, attributes: str, number: int, outer: float, named: int) ->
     if outer == BOILERPLATE_WEIGHT or name in BOILERPLATE_TAGS:
         return BOILERPLATE_WEIGHT, 0
     names = [set(NAME_WORD.findall(n)) for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in attributes else []
-    if name not in ("html", "body", "main") and any(words & BOILERPLATE_NAMES and not words & STATE_WORDS for words in names):
-        return min(outer, 0.0), number
+    if name not in ("html", "body", "main"):
+        telling = [words for words in names if words & BOILERPLATE_NAMES and not words & STATE_WORDS]
+        if any(words & COMMENT_NAMES for words in telling):
+            return BOILERPLATE_WEIGHT, 0
+        if telling:
+            # Only a name with other words in it, such as sidebar-layout, may stand for more than it says.
+            return (PLAINLY_NAMED_WEIGHT if any(words <= BOILERPLATE_NAMES for words in telling) else min(outer, 0.0)), number
     if name in CONTENT_TAGS:
         return CONTENT_WEIGHT, 0 if name == "main" else named
-    if name in WRAPPER_TAGS and outer < CONTENT_WEIGHT:
+    if name == WRAPPER_TAG and outer < CONTENT_WEIGHT:
         return WRAPPER_WEIGHT, named
-    return max(outer, NAMED_WEIGHT) if outer != WRAPPER_WEIGHT and any(words & CONTENT_NAMES for words in names) else outer, named
+    return max(outer, NAMED_WEIGHT) if outer > WRAPPER_WEIGHT and any(words & CONTENT_NAMES for words in names) else outer, named
+
 
+def blocks_of(page: str) -> tuple[list[tuple[Block, str]], list[tuple[int, int]]]:
+    """The page's non-empty text blocks in page order with their cleaned text, and its tree.
 
-def blocks_of(page: str) -> list[tuple[Block, str]]:
-    """The page's non-empty text blocks in page order, with their cleaned text."""
-    stack: list[tuple[str, int, float, int, bool]] = [("", 0, 0.0, 0, False)]  # tag, element number, prior, named element, hidden
+    The tree gives every element that isn't inline its parent's number and its depth.
+    """
+    # Tag, number of the innermost element that isn't inline, prior, named element, form, hidden.
+    stack: list[tuple[str, int, float, int, int, bool]] = [("", 0, 0.0, 0, 0, False)]
+    tree = [(0, 0)]
     found: list[Block] = []
     current: Block | None = None
-    at = elements = links = 0
+    at = links = 0
 
     def close(to: int) -> None:
         nonlocal current, links
@@ -104,10 +121,10 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
 
     def add(text: str) -> None:
         nonlocal current
-        if not text or stack[-1][4]:
+        if not text or stack[-1][5]:
             return
         if current is None:
-            current = Block(tuple(number for name, number, *_ in stack if name not in INLINE), *stack[-1][2:4])
+            current = Block(*stack[-1][1:5])
             found.append(current)
         current.parts.append(text)
         current.linked += len(text) * (links > 0)
@@ -151,20 +168,24 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
                     break
         if name == "body":
             close(next((i for i, e in enumerate(stack) if e[0] == "head"), len(stack)))
-        elements += 1
         links += name == "a"
+        _, element, outer, named, form, hidden = stack[-1]
         if name not in INLINE:
             current = None
-        stack.append((name, elements, *_prior(name, match[3], elements, *stack[-1][2:4]), stack[-1][4] or name in UNSEEN))
+            tree.append((element, tree[element][1] + 1))
+            element = len(tree) - 1
+        stack.append((name, element, *_prior(name, match[3], element, outer, named), form or (element if name == "form" else 0), hidden or name in UNSEEN))
     add(page[at:])
-    return [(block, text) for block in found if (text := block.text())]
+    return [(block, text) for block in found if (text := block.text())], tree
 
 
 def minimum_cut(content: list[float], boilerplate: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
     """Whether each node stays with the content terminal in a minimum cut.
 
     ``content`` and ``boilerplate`` are the capacities to the two terminals,
-    ``ties`` undirected edges. Flow runs along shortest augmenting paths.
+    ``ties`` undirected edges. Each node with flow to spare sends it to the
+    nearest one that takes some. Nodes from which none can be reached stay so
+    and are not searched again: they are the content side.
     """
     n = len(content)
     excess = [c - b for c, b in zip(content, boilerplate)]  # what both terminals share flows straight through
@@ -172,21 +193,28 @@ def minimum_cut(content: list[float], boilerplate: list[float], ties: list[tuple
     for a, b, capacity in ties:
         rest[a][b] = rest[a].get(b, 0.0) + capacity
         rest[b][a] = rest[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: i for i in range(n) if excess[i] > 1e-9}
+    kept = [False] * n
+    source = 0
+    while source < n:
+        if excess[source] <= 1e-9 or kept[source]:
+            source += 1
+            continue
+        came = {source: source}
         queue = deque(came)
         sink = -1
         while queue and sink < 0:
             here = queue.popleft()
             for there, capacity in rest[here].items():
-                if capacity > 1e-9 and there not in came:
+                if capacity > 1e-9 and there not in came and not kept[there]:
                     came[there] = here
                     if excess[there] < -1e-9:
                         sink = there
                         break
                     queue.append(there)
         if sink < 0:
-            return [i in came for i in range(n)]
+            for node in came:
+                kept[node] = True
+            continue
         path = [sink]
         while came[path[-1]] != path[-1]:
             path.append(came[path[-1]])
@@ -196,34 +224,42 @@ def minimum_cut(content: list[float], boilerplate: list[float], ties: list[tuple
         for b, a in zip(path, path[1:]):
             rest[a][b] -= flow
             rest[b][a] += flow
+    return kept
 
 
-def _distance(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+def _distance(tree: list[tuple[int, int]], a: int, b: int) -> int:
     """Steps between two elements of the page's tree."""
-    same = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        same += 1
-    return len(a) + len(b) - 2 * same
+    steps = 0
+    while a != b:
+        if tree[a][1] < tree[b][1]:
+            a, b = b, a
+        a, steps = tree[a][0], steps + 1
+    return steps
 
 
 def main_text(page: str | None) -> str:
     """Article text of a page, blocks joined by an empty line; empty for null, empty and text-free pages."""
-    found = blocks_of(page or "")
+    found, tree = blocks_of(page or "")
     content, boilerplate, ties = [], [], []
-    last_under: dict[tuple[int, ...], int] = {}
+    last_under: dict[int, int] = {}
+    # A form around most of the page's text is how the page was built, not a form to fill in.
+    told = Counter()
+    for block, text in found:
+        if block.prior > BOILERPLATE_WEIGHT:
+            told[block.form] += len(text)
     for i, (block, text) in enumerate(found):
         linked = min(1.0, block.linked / max(1, sum(map(len, block.parts))))
-        odds = BIAS + block.prior + LINK_WEIGHT * linked + LENGTH_WEIGHT * math.log2(1 + text.count(" "))
+        prior = BOILERPLATE_WEIGHT if block.form and 2 * told[block.form] < told.total() else block.prior
+        odds = BIAS + prior + LINK_WEIGHT * linked + LENGTH_WEIGHT * math.log2(1 + text.count(" "))
         content.append(max(odds, 0.0))
         boilerplate.append(max(-odds, 0.0))
         if i:
-            ties.append((i - 1, i, TIE / (1 + _distance(found[i - 1][0].path, block.path))))
-        before = last_under.get(block.path[:-1], i - 1)
+            ties.append((i - 1, i, TIE / (1 + _distance(tree, found[i - 1][0].element, block.element))))
+        parent = tree[block.element][0]
+        before = last_under.get(parent, i - 1)
         if before < i - 1:
             ties.append((before, i, TIE / 3))
-        last_under[block.path[:-1]] = i
+        last_under[parent] = i
     nodes: dict[int, int] = {}
     for i, (block, _) in enumerate(found):
         if block.named:
