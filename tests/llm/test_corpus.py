@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,25 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert {r.n_tokens for r in found if r.doc_id in (300, 301)} == {1}
 
 
+def test_commonest_words_are_taken_down_to_a_count(spark):
+    counts = spark.range(1, 5001).selectExpr("encode(string(id), 'UTF-8') AS word", "ceil(5000 / id) AS n")
+    every = lm_scoring._commonest(counts, 5000)
+    some = lm_scoring._commonest(counts, 300)
+    assert len(every) == 5000 and every[0]["n"] == 5000 and 270 <= len(some) <= 330
+    assert {bytes(r["word"]) for r in some} >= {str(i).encode() for i in range(1, 200)}
+    assert lm_scoring._commonest(counts.limit(0), 300) == []
+
+
+def test_base_scores_equal_a_plain_sum(docs):
+    texts = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)))
+    rows = texts.collect()
+    count = Counter(w for r in rows if not r.held_out for w in [*(r.text or "").lower().split(), "<end>"])
+    bottom = math.log10(count.total() + len(count) + 1)
+    want = {(r.doc_id, len(w), sum(x in count for x in w), round(sum(math.log10(count[x] + 1) - bottom for x in w), 6)) for r in rows for w in [[*(r.text or "").lower().split(), "<end>"]]}
+    found = lm_scoring.scored(texts, *lm_scoring.train(texts.where("NOT held_out"))).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found} == want and len(found) == len(rows)
+
+
 def _unigram_model(pieces: dict[str, float]) -> bytes:
     """A made-up unigram model file with byte pieces."""
     field = lambda number, data: bytes([number << 3 | 2, *([len(data)] if len(data) < 128 else [len(data) & 127 | 128, len(data) >> 7])]) + data

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tick_signals.llm.common import column_name, staged, words_of
@@ -155,12 +155,30 @@ def _classes_from(around: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def _commonest(counts: DataFrame, size: int) -> list[Row]:
+    """About ``size`` words (word, n) with the highest counts, commonest first; all of them if there are no more.
+
+    A histogram of some hundred steps says from which count on words are
+    taken, so the tasks send no others. Of the words in the last step, whose
+    counts differ little, a hash picks as many as still fit.
+    """
+    step = F.floor(F.log2("n") * 16)
+    place = F.pmod(F.xxhash64("word"), F.lit(1 << 20))
+    left, wanted = size, F.lit(False)
+    for level, words in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        wanted = wanted | ((step == level) & (place < F.lit(math.ceil(min(1.0, left / words) * (1 << 20)))))
+        left -= words
+        if left <= 0:
+            break
+    return sorted(counts.where(wanted).collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def train(texts: DataFrame, rounds: int = 2, step: float = 0.6) -> tuple[Model, DataFrame]:
     """The model and the table of all word counts (word, n) learned from ``texts`` (text)."""
     texts = texts.select("text")
     counts = staged(texts.mapInPandas(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKUP).collect()
+    top = _commonest(counts, LOOKUP)
     model = Model([bytes(r["word"]) for r in top], np.array([r["n"] for r in top], float), *size)
     size = min(MODELLED, len(top))
     context = texts.sparkSession.sparkContext
