@@ -166,7 +166,7 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
     place = F.pmod(F.xxhash64("word"), F.lit(1 << 20))
     left, wanted = size, F.lit(False)
     for level, words in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        wanted = wanted | ((step == level) & (place < F.lit(math.ceil(min(1.0, left / words) * (1 << 20)))))
+        wanted = (step > level) | ((step == level) & (place < math.ceil(min(1.0, left / words) * (1 << 20))))
         left -= words
         if left <= 0:
             break
