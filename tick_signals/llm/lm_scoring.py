@@ -9,6 +9,9 @@ each round moves the weights along the difference of the two.
 
 Counts of all words stay in a table. The commonest go to every task; the rest
 of a text's words are looked up by a join, so the vocabulary has no limit.
+The words told apart as context and the feature buckets grow with the fourth
+root of the number of training tokens: 0.5 GB of text gives a model of about
+10 MB, a thousand times as much one of 50 MB, and 100 TB one of 200 MB.
 """
 
 from __future__ import annotations
@@ -28,17 +31,23 @@ from tick_signals.llm.common import column_name, staged, words_of
 
 #: The end of a text, counted like a word; no word is empty.
 END = b""
-#: Commonest words whose counts every task holds, and those among them that the model tells apart.
-LOOKUP, MODELLED = 1 << 18, 1 << 16
-#: Classes (the last one holds all other words), feature buckets, and words that describe a word's surroundings.
-CLASSES, BUCKETS, NEIGHBOURS = 16, 1 << 15, 32
+#: Commonest words whose counts every task holds; more if the model tells more apart.
+LOOKUP = 1 << 18
+#: Words that the model tells apart, and feature buckets, for each fourth root of the number of training tokens.
+MODELLED, BUCKETS = 700, 350
+#: Classes (the last one holds all other words), and words that describe a word's surroundings.
+CLASSES, NEIGHBOURS = 32, 32
 #: Characters of texts and tokens handled at once, so that their arrays stay in the processor's cache.
-GROUP, BLOCK = 1_000_000, 50_000
+GROUP, BLOCK = 1_000_000, 25_000
+#: Made-up sightings of each feature, spread like the classes, that keep rare features from saying much.
+PRIOR = 10
+#: Parts of a summed matrix that meet in different tasks.
+SLICES = 32
 
 
 @dataclass
 class Model:
-    """Word counts, classes and weights, as sent to the tasks; its size is bounded by the constants above."""
+    """Word counts, classes and weights, as sent to the tasks."""
 
     words: list[bytes]
     counts: np.ndarray
@@ -57,6 +66,16 @@ class Model:
             share = self.counts[:len(self.classes) - 1] / np.maximum(inside[self.classes[:-1]], 1)
             self.share = np.append(np.log10(np.maximum(share, 1e-300)), 0.0)
 
+    @property
+    def modelled(self) -> int:
+        """Number of words that the model tells apart."""
+        return min(math.ceil(MODELLED * max(self.total, 1) ** 0.25), len(self.words))
+
+    @property
+    def buckets(self) -> int:
+        """Number of feature buckets, a power of two."""
+        return max(SLICES, 1 << math.ceil(math.log2(BUCKETS * max(self.total, 1) ** 0.25)))
+
     def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
         """Numbers of all tokens in a row, the text of each, and the texts' tokens; unknown words have the last number."""
         split = [[*words_of(t), END] for t in texts]
@@ -66,11 +85,11 @@ class Model:
 
     def features(self, flat: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Three bucket numbers for each token, from the two tokens before it in its text."""
-        size = min(MODELLED, len(self.words))
+        size = self.modelled
         near = np.minimum(flat, size) + 1
         back = [np.where(owner == np.concatenate((np.full(k, -1), owner[:-k]))[:len(owner)], np.concatenate((np.zeros(k, np.int64), near[:-k]))[:len(near)], 0) for k in (1, 2)]
         mixed = np.stack((back[0] * 3 + 1, back[1] * 3 + 2, (back[0] * (size + 2) + back[1]) * 3)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+        return (mixed >> np.uint64(65 - self.buckets.bit_length())).astype(np.int64)
 
     def class_chances(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unscaled chances of every class for each token, and their sums.
@@ -85,8 +104,8 @@ class Model:
         return logits, logits @ np.ones(CLASSES, np.float32)
 
 
-def _groups(texts: list[str | None]) -> Iterator[slice]:
-    """Runs of texts with about ``GROUP`` characters each."""
+def _groups(texts: list[str | None] | list[bytes]) -> Iterator[slice]:
+    """Runs of texts with about ``GROUP`` characters (or bytes of token numbers) each."""
     start = size = 0
     for i, text in enumerate(texts, 1):
         size += len(text or "")
@@ -112,31 +131,48 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield out()
 
 
-def _summed(df: DataFrame, part: Callable[[list[str | None]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """Sum over all rows of ``df`` (text) of a matrix made from each batch of texts.
+def _numbered(texts: DataFrame, ready: Callable[[], Model]) -> DataFrame:
+    """The texts as numbers of their tokens (tokens binary, 32 bits each), so that training reads words only once."""
+    def numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = ready()
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for group in _groups(texts):
+                flat, owner, split = model.tokens(texts[group])
+                ends = np.cumsum([len(s) for s in split]).tolist()
+                short = np.minimum(flat, model.modelled).astype(np.int32)
+                yield pd.DataFrame({"tokens": [short[a:b].tobytes() for a, b in zip([0, *ends], ends)]})
+
+    return staged(texts.mapInPandas(numbers, "tokens binary"), "lm-tokens")
+
+
+def _summed(tokens: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Sum over all numbered texts of a matrix made from the tokens and text numbers of some of them.
 
     Every task adds up its own matrix and sends it in slices; slices meet by
     number in two steps, so no task holds more than about the root of all parts.
+    ``shape`` has a multiple of ``SLICES`` rows.
     """
-    slices = 32
-    rows = shape[0] // slices
-    spread = math.isqrt(df.rdd.getNumPartitions()) + 1
+    rows = shape[0] // SLICES
+    spread = math.isqrt(tokens.rdd.getNumPartitions()) + 1
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(shape, np.float64)
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["tokens"].tolist()
             for group in _groups(texts):
-                total += part(texts[group])
+                flat = np.frombuffer(b"".join(texts[group]), np.int32).astype(np.int64)
+                sizes = [len(t) // 4 for t in texts[group]]
+                total += part(flat, np.repeat(np.arange(len(sizes)), sizes))
         salt = int(total.sum()) % spread
-        yield pd.DataFrame({"slice": range(slices), "salt": salt, "sums": [total[i * rows:(i + 1) * rows].astype(np.float32).tobytes() for i in range(slices)]})
+        yield pd.DataFrame({"slice": range(SLICES), "salt": salt, "sums": [total[i * rows:(i + 1) * rows].astype(np.float32).tobytes() for i in range(SLICES)]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(s, np.float32).astype(np.float64) for s in frame["sums"])
         return pd.DataFrame({"slice": frame["slice"][:1], "salt": 0, "sums": [total.astype(np.float32).tobytes()]})
 
     kind = "slice int, salt int, sums binary"
-    parts = df.mapInPandas(local, kind).groupBy("slice", "salt").applyInPandas(add, kind).groupBy("slice").applyInPandas(add, kind).collect()
+    parts = tokens.mapInPandas(local, kind).groupBy("slice", "salt").applyInPandas(add, kind).groupBy("slice").applyInPandas(add, kind).collect()
     if not parts:
         return np.zeros(shape)
     return np.concatenate([np.frombuffer(r["sums"], np.float32) for r in sorted(parts, key=lambda r: r["slice"])]).reshape(shape).astype(float)
@@ -178,9 +214,9 @@ def train(texts: DataFrame, rounds: int = 2, step: float = 0.6) -> tuple[Model,
     texts = texts.select("text")
     counts = staged(texts.mapInPandas(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = _commonest(counts, LOOKUP)
+    top = _commonest(counts, max(LOOKUP, math.ceil(MODELLED * max(size[0], 1) ** 0.25)))
     model = Model([bytes(r["word"]) for r in top], np.array([r["n"] for r in top], float), *size)
-    size = min(MODELLED, len(top))
+    size, buckets = model.modelled, model.buckets
     context = texts.sparkSession.sparkContext
 
     def shared() -> Callable[[], Model]:
@@ -194,53 +230,50 @@ def train(texts: DataFrame, rounds: int = 2, step: float = 0.6) -> tuple[Model,
         return ready
 
     ready = shared()
+    tokens = _numbered(texts, ready)
+    rows = -(-(size + 1) // SLICES) * SLICES
 
-    def around(batch: list[str | None]) -> np.ndarray:
-        flat, owner, _ = ready().tokens(batch)
+    def around(flat: np.ndarray, owner: np.ndarray) -> np.ndarray:
         before = np.where(owner[1:] == owner[:-1], np.minimum(flat[:-1], NEIGHBOURS - 1), NEIGHBOURS - 1)
-        pairs = np.minimum(flat[1:], MODELLED - 1) * NEIGHBOURS + before
-        return np.bincount(pairs, minlength=MODELLED * NEIGHBOURS).reshape(MODELLED, NEIGHBOURS)
+        return np.bincount(flat[1:] * NEIGHBOURS + before, minlength=rows * NEIGHBOURS).reshape(rows, NEIGHBOURS)
 
     if size:
-        model.classes = np.append(_classes_from(_summed(texts, around, (MODELLED, NEIGHBOURS))[:size], model.counts[:size]), CLASSES - 1)
+        model.classes = np.append(_classes_from(_summed(tokens, around, (rows, NEIGHBOURS))[:size], model.counts[:size]), CLASSES - 1)
     else:
         model.classes = np.array([CLASSES - 1])
     mass = np.bincount(model.classes[:-1], model.counts[:size], CLASSES)
     mass[-1] = model.total - mass.sum() + 1
     model.prior = np.log((mass + 0.5) / (mass + 0.5).sum()).astype(np.float32)
-    model.weights = np.zeros((BUCKETS, CLASSES), np.float32)
+    model.weights = np.zeros((buckets, CLASSES), np.float32)
     share = np.exp(model.prior.astype(float))
     ready = shared()
 
-    def observed(batch: list[str | None]) -> np.ndarray:
+    def observed(flat: np.ndarray, owner: np.ndarray) -> np.ndarray:
         m = ready()
-        flat, owner, _ = m.tokens(batch)
-        kinds = m.classes[np.minimum(flat, len(m.classes) - 1)]
-        return np.bincount((m.features(flat, owner) * CLASSES + kinds).ravel(), minlength=BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
+        return np.bincount((m.features(flat, owner) * CLASSES + m.classes[flat]).ravel(), minlength=buckets * CLASSES).reshape(buckets, CLASSES)
 
-    seen = _summed(texts, observed, (BUCKETS, CLASSES))
+    seen = _summed(tokens, observed, (buckets, CLASSES))
     expected = seen.sum(axis=1, keepdims=True) * share  # of weights that are all zero
     for left in range(rounds - 1, -1, -1):
         # The gradient is seen - expected; its log ratio is the same direction in steps that fit each weight.
-        model.weights += (step * np.log((seen + 10 * share) / (expected + 10 * share))).astype(np.float32)
+        model.weights += (step * np.log((seen + PRIOR * share) / (expected + PRIOR * share))).astype(np.float32)
         if left:
             ready = shared()
-            expected = _summed(texts, _expected(ready), (BUCKETS, CLASSES))
+            expected = _summed(tokens, _expected(ready), (buckets, CLASSES))
     return model, counts
 
 
-def _expected(ready: Callable[[], Model]) -> Callable[[list[str | None]], np.ndarray]:
+def _expected(ready: Callable[[], Model]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Feature counts that the model expects for each class."""
-    def expected(batch: list[str | None]) -> np.ndarray:
+    def expected(flat: np.ndarray, owner: np.ndarray) -> np.ndarray:
         m = ready()
-        flat, owner, _ = m.tokens(batch)
-        features, total = m.features(flat, owner), np.zeros((CLASSES, BUCKETS))
+        features, total = m.features(flat, owner), np.zeros((CLASSES, m.buckets))
         for start in range(0, len(flat), BLOCK):
             block = features[:, start:start + BLOCK]
             chances, sums = m.class_chances(block)
             chances /= sums[:, None]
             for kind, column in enumerate(np.ascontiguousarray(chances.T)):
-                total[kind] += np.bincount(block.ravel(), np.tile(column, len(block)), BUCKETS)
+                total[kind] += np.bincount(block.ravel(), np.tile(column, len(block)), m.buckets)
         return total.T
 
     return expected
