@@ -30,6 +30,14 @@ def test_rsi_is_one_shuffle_and_no_python(spark):
     assert "ReadSchema: struct<seq:bigint,symbol:string,price:double,timestamp:timestamp>" in plan
 
 
+def test_split_symbols_are_read_from_their_checkpoint(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    scored = _plan(archive.rsi(spark, base, period=6, rows_per_segment=500))
+    assert "Scan ExistingRDD" in scored and scored.count("FileScan parquet") == 1
+    numbered = _plan(views.chronological(read_table(spark, base, "market_signals"), rows_per_segment=200))
+    assert "Scan ExistingRDD" in numbered and numbered.count("FileScan parquet") == 1
+
+
 def test_symbol_filter_reaches_the_scan(spark):
     base = os.path.join(data_root(), "sf0.01")
     ticks = signals.clean_ticks(read_table(spark, base, "trade_ticks"))

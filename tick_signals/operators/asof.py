@@ -36,5 +36,5 @@ def with_latest(
         last = split.groupBy(key, segments.SEGMENT).agg(F.max_by("fact", F.when(F.col("fact").isNotNull(), F.col(time))).alias("_last"))
         before = Window.partitionBy(key).orderBy(segments.SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         carried = last.select(key, segments.SEGMENT, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
-        seen = seen.join(carried, [key, segments.SEGMENT]).withColumn("_seen", F.coalesce("_seen", "_carried"))
+        seen = seen.join(carried, [key, segments.SEGMENT], "left").withColumn("_seen", F.coalesce("_seen", "_carried"))
     return seen.where("_late").select("row.*", *[F.col(f"_seen.{name}").alias(out) for out, name in columns.items()])

@@ -91,16 +91,58 @@ def split_keys(
     aggregate that drops copies before its shuffle. Copies share their order
     values and so a segment; without this, a record copied a huge number of
     times would still gather in one task.
+
+    The keys are counted first, from the key column alone. If some are split,
+    their rows are checkpointed, and the result reads ``df`` only once more,
+    for the other keys' rows. Spark removes checkpoints that are no longer used
+    if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    parts = _split_rows(df, key, split_on or order[0], rows_per_segment, copies_of)
+    if parts is None:
+        return _unsplit(df), False
+    rest, own = parts
+    split = _unsplit(rest).unionByName(own.withColumn(CONTEXT, F.lit(False)))
+    if context <= 0:
+        return split, True
+    # The last `context` positions of every segment of a split key; the
+    # rank filter lets Spark keep only those rows before the shuffle.
+    newest_first = Window.partitionBy(key, SEGMENT).orderBy(*[F.col(c).desc() for c in order])
+    tails = own.withColumn("_r", F.dense_rank().over(newest_first)).where(F.col("_r") <= F.lit(context))
+    # Number the non-empty segments of each split key.
+    numbered = own.select(key, SEGMENT).distinct().withColumn(
+        "_k", F.row_number().over(Window.partitionBy(key).orderBy(SEGMENT))
+    )
+    # The r-th newest row of segment k is context for segments k+1 .. k+context+1-r:
+    # every segment in between holds at least one row of its own.
+    copies = (
+        tails.join(numbered, [key, SEGMENT])
+        .withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(context + 1) - F.col("_r"))))
+        .withColumn("_k", F.col("_k") + F.col("_j"))
+        .drop(SEGMENT)
+        .join(numbered, [key, "_k"])
+        .select(*df.columns, SEGMENT, F.lit(True).alias(CONTEXT))
+    )
+    return split.unionByName(copies), True
+
+
+def _unsplit(df: DataFrame) -> DataFrame:
+    """``df`` with every row in segment 0."""
+    return df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(CONTEXT, F.lit(False))
+
+
+def _split_rows(
+    df: DataFrame, key: str, split_col: str, rows_per_segment: int | None, copies_of: str | None
+) -> tuple[DataFrame, DataFrame] | None:
+    """The rows of keys that stay whole, and a checkpoint of the split keys' rows with ``_segment``.
+
+    None if no key has more than ``rows_per_segment`` rows.
     """
-    plain = df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(CONTEXT, F.lit(False))
     if not rows_per_segment:
-        return plain, False
-    split_col = split_on or order[0]
-    sv = _split_value(df, split_col)
+        return None
     counts = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(rows_per_segment))
+        .where(F.col(key).isNotNull() & (F.col("_n") > F.lit(rows_per_segment)))
         .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).alias("_nseg"))
     )
     # The split keys are few (at most rows / rows_per_segment). Count them
@@ -112,11 +154,11 @@ def split_keys(
     try:
         n_split = cached.count()
         if n_split == 0:
-            return plain, False
+            return None
+        shared_dir(df.sparkSession)
         if n_split <= MAX_BROADCAST_KEYS:
             counts = df.sparkSession.createDataFrame(cached.collect(), cached.schema)
         else:
-            shared_dir(df.sparkSession)
             counts = cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
@@ -124,17 +166,17 @@ def split_keys(
     def small(d: DataFrame) -> DataFrame:
         return F.broadcast(d) if n_split <= MAX_BROADCAST_KEYS else d
 
-    # Approximate quantiles of each split key's values, from the split keys'
-    # rows only: cutting at quantiles keeps segments even when a few values
-    # lie far from the rest (a bad clock, a gap in the sequence).
-    grid = (
-        df.select(key, sv.alias("_sv"))
-        .join(small(counts.select(key)), key, "left_semi")
-        .groupBy(key)
-        .agg(F.percentile_approx("_sv", [i / QUANTILES for i in range(QUANTILES + 1)], QUANTILE_ACCURACY).alias("_q"))
-    )
-    bounds = small(counts.join(grid, key))
-    tagged = df.join(bounds, key, "left").withColumn("_sv", sv)
+    keys = small(counts.select(key))
+    hot = df.join(keys, key, "left_semi").select(*df.columns, _split_value(df, split_col).alias("_sv"))
+    if copies_of:
+        # Rows without a record number are no copies: each gets a number of its own.
+        lone = F.when(F.col(copies_of).isNull(), F.monotonically_increasing_id())
+        hot = hot.withColumn("_lone", lone).dropDuplicates([key, copies_of, "_lone"]).drop("_lone")
+    hot = hot.checkpoint(eager=True)
+    # Cutting at approximate quantiles of each key's values keeps segments even
+    # when a few values lie far from the rest (a bad clock, a gap in the sequence).
+    grid = hot.groupBy(key).agg(F.percentile_approx("_sv", [i / QUANTILES for i in range(QUANTILES + 1)], QUANTILE_ACCURACY).alias("_q"))
+    tagged = hot.join(small(counts.join(grid, key)), key)
     # Binary search for the quantile interval holding the value, one step
     # per projection so each step reads the last one instead of repeating it.
     tagged = tagged.withColumn("_g", F.lit(0))
@@ -150,37 +192,8 @@ def split_keys(
     # decreasing with the value; equal values share a segment.
     rank = (F.col("_g") + F.least(F.greatest(inside, F.lit(0.0)), F.lit(1.0))) / F.lit(float(QUANTILES))
     segment = F.least(F.floor(rank * F.col("_nseg")), F.col("_nseg") - F.lit(1))
-    tagged = tagged.withColumn(
-        SEGMENT,
-        F.when(F.col("_nseg").isNull(), F.lit(0)).otherwise(F.coalesce(segment, F.lit(0))).cast("long"),
-    ).withColumn(CONTEXT, F.lit(False))
-    if copies_of:
-        is_copy_candidate = F.col("_nseg").isNotNull() & F.col(copies_of).isNotNull()
-        once = tagged.where(is_copy_candidate).dropDuplicates([key, copies_of])
-        tagged = tagged.where(~is_copy_candidate).unionByName(once)
-    cols = df.columns
-    hot = tagged.where(F.col("_nseg").isNotNull()).select(*cols, SEGMENT)
-    # The last `context` positions of every segment of a split key; the
-    # rank filter lets Spark keep only those rows before the shuffle.
-    newest_first = Window.partitionBy(key, SEGMENT).orderBy(*[F.col(c).desc() for c in order])
-    tails = hot.withColumn("_r", F.dense_rank().over(newest_first)).where(F.col("_r") <= F.lit(context))
-    # Number the non-empty segments of each split key.
-    numbered = hot.select(key, SEGMENT).distinct().withColumn(
-        "_k", F.row_number().over(Window.partitionBy(key).orderBy(SEGMENT))
-    )
-    # The r-th newest row of segment k is context for segments k+1 .. k+context+1-r:
-    # every segment in between holds at least one row of its own.
-    copies = (
-        tails.join(numbered, [key, SEGMENT])
-        .withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(context + 1) - F.col("_r"))))
-        .withColumn("_k", F.col("_k") + F.col("_j"))
-        .drop(SEGMENT)
-        .join(numbered, [key, "_k"])
-        .select(*cols, SEGMENT, F.lit(True).alias(CONTEXT))
-    )
-    if context <= 0:
-        return tagged.select(*cols, SEGMENT, CONTEXT), True
-    return tagged.select(*cols, SEGMENT, CONTEXT).unionByName(copies), True
+    own = tagged.select(*df.columns, F.coalesce(segment, F.lit(0)).cast("long").alias(SEGMENT))
+    return df.join(keys, key, "left_anti").select(*df.columns), own
 
 
 def segment_window(key: str, order: Sequence[str]) -> Window:
@@ -204,17 +217,17 @@ def number_in_order(
     per segment and shifted by the row counts of its earlier segments, a
     small aggregate, so no task holds a whole hot key.
     """
-    split, was_split = split_keys(
-        df, key, order, context=0, rows_per_segment=rows_per_segment, split_on=split_on, copies_of=drop_copies_of
-    )
+    parts = _split_rows(df, key, split_on or order[0], rows_per_segment, drop_copies_of)
+    rows = _unsplit(df) if parts is None else _unsplit(parts[0]).unionByName(parts[1].withColumn(CONTEXT, F.lit(False)))
     w = segment_window(key, order)
     if drop_copies_of:
         copy = F.lag(drop_copies_of).over(w) == F.col(drop_copies_of)
-        split = split.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
-    numbered = split.withColumn(out, F.row_number().over(w).cast("long"))
-    if was_split:
-        counts = numbered.groupBy(key, SEGMENT).agg(F.max(out).alias("_n"))
+        rows = rows.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
+    numbered = rows.withColumn(out, F.row_number().over(w).cast("long"))
+    if parts is not None:
+        # Copies of split keys' rows are gone already, so their rows can be counted before the window.
+        counts = parts[1].groupBy(key, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
         before = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(key, SEGMENT, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-        numbered = numbered.join(offsets, [key, SEGMENT]).withColumn(out, F.col(out) + F.col("_offset"))
+        offsets = counts.select(key, SEGMENT, F.sum("_n").over(before).alias("_offset"))
+        numbered = numbered.join(offsets, [key, SEGMENT], "left").withColumn(out, F.col(out) + F.coalesce("_offset", F.lit(0)))
     return numbered.drop(SEGMENT, CONTEXT, "_offset")
