@@ -8,12 +8,14 @@ minimum and maximum values.
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tick_signals.llm.common import staged
+from tick_signals.llm.common import column_name, staged
 
 
 def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -46,9 +48,29 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_rank(value: Column) -> Column:
-    """A number that orders strings by their first six bytes (null: null)."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
+def text_rank(df: DataFrame, value: Column, steps: int = 1024) -> Column:
+    """The place of a string among all different strings of the column ``value`` of ``df`` (null: null).
+
+    With more than ``steps`` different strings, neighbours share a place, about
+    equally many each. Only the first string of each place goes to the driver.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = df.select(value.alias("value")).where("value IS NOT NULL").distinct()
+    ranged = staged(different.repartitionByRange(parts, "value").withColumn("range", F.spark_partition_id()), "text-ranks")
+    counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    place = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy("value")) - 1
+    step = F.floor(place * steps / F.greatest("total", F.lit(steps)))
+    firsts = ranged.join(F.broadcast(offsets), "range").select("value", step.alias("step")).groupBy("step").agg(F.min("value").alias("first"))
+    # Code points order strings like their UTF-8 bytes do.
+    known = sorted(r["first"] for r in firsts.collect())
+
+    @F.pandas_udf("double")
+    def rank(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else bisect.bisect_right(known, v)).astype(float)
+
+    return rank(value)
 
 
 def _curve_column(df: DataFrame, dimensions: list[Column], bits: int) -> Column:
@@ -78,7 +100,8 @@ def hilbert_shards(
 
     The order is built by a range sort, which splits a crowded cell by its
     ties, so no cell or value meets in one task. Only per-range totals are
-    summed in one place, one row for each range.
+    summed in one place, one row for each range. Where ``df`` has a column of
+    its own named ``shard`` or ``slot``, the new one ends with an underscore.
     """
     if law not in ("rows", "bytes"):
         raise ValueError("law is 'rows' or 'bytes'")
@@ -104,5 +127,5 @@ def hilbert_shards(
     earlier = Window.partitionBy("shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.select("_range", "shard", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_slots"))
     return placed.join(F.broadcast(starts), ["_range", "shard"]).select(
-        "_row.*", "shard", (F.col("_slots") + F.col("_place") - F.col("_first")).cast("long").alias("slot")
+        "_row.*", F.col("shard").alias(column_name(df, "shard")), (F.col("_slots") + F.col("_place") - F.col("_first")).cast("long").alias(column_name(df, "slot"))
     )

@@ -21,7 +21,7 @@ def curve_sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), "lang", "source",
     )
-    dimensions = [hilbert.text_rank(F.col("lang")), hilbert.text_rank(F.col("source")), F.col("size")]
+    dimensions = [hilbert.text_rank(docs, F.col("lang")), hilbert.text_rank(docs, F.col("source")), F.col("size")]
     placed = hilbert.hilbert_shards(docs, dimensions, [F.col("text_crc32"), F.col("doc_id")], F.col("size"), shards=16, law="rows")
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
