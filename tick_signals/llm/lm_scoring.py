@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tick_signals.llm.common import column_name, staged, words_of
@@ -191,7 +191,7 @@ def _classes_from(around: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _commonest(counts: DataFrame, size: int) -> list[Row]:
+def _commonest(counts: DataFrame, size: int) -> list[dict]:
     """About ``size`` words (word, n) with the highest counts, commonest first; all of them if there are no more.
 
     A histogram of some hundred steps says from which count on words are
@@ -206,7 +206,7 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
         left -= words
         if left <= 0:
             break
-    return sorted(counts.where(wanted).collect(), key=lambda r: (-r["n"], r["word"]))
+    return sorted(counts.where(wanted).toArrow().to_pylist(), key=lambda r: (-r["n"], r["word"]))
 
 
 def train(texts: DataFrame, rounds: int = 2, step: float = 0.6) -> tuple[Model, DataFrame]:
@@ -316,7 +316,8 @@ def scored(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """``texts`` (with a text column) plus n_tokens, n_known, train_tokens, base_score and score.
 
     ``score`` is the model's log10 probability of the text and its end;
-    ``base_score`` that of add-one word counts. Null texts count as empty.
+    ``base_score`` that of add-one word counts. Null texts count as empty. Where
+    ``texts`` has a column of such a name, the new one ends with an underscore.
     """
     sent = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -325,11 +326,14 @@ def scored(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             sent.value.prepare()
         return sent.value
 
-    columns = [c for c in texts.columns if c != "text"]
-    kind = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in columns)
+    given = [c for c in texts.columns if c != "text"]
+    columns = [f"_given{i}" for i in range(len(given))]
+    kind = ", ".join(f"{c} {texts.schema[g].dataType.simpleString()}" for c, g in zip(columns, given))
+    name = lambda out: column_name(texts, out)
     kind += ", n_tokens long, n_known long, n_rare long, known_logs double, rare_logs double, model_logs double, words array<binary>, times array<int>"
-    key = column_name(texts, "_row")
-    rows = staged(texts.mapInPandas(_text_scores(ready, columns), kind).withColumn(key, F.monotonically_increasing_id()), "lm-texts")
+    key = "_row"
+    renamed = texts.select(*[F.col(f"`{g}`").alias(c) for c, g in zip(columns, given)], "text")
+    rows = staged(renamed.mapInPandas(_text_scores(ready, columns), kind).withColumn(key, F.monotonically_increasing_id()), "lm-texts")
     rest = rows.select(key, F.explode(F.arrays_zip("words", "times")).alias("w")).select(key, F.col("w.words").alias("word"), F.col("w.times").alias("times"))
     found = rest.join(counts.hint("merge"), "word").groupBy(key).agg(F.sum("times").alias("_more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_logs"))
     more, logs = F.coalesce("_more", F.lit(0)), F.coalesce("_logs", F.lit(0.0))
@@ -337,9 +341,10 @@ def scored(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     rare = model.total - float(model.counts[:size].sum()) + (model.distinct - size) + 1
     log10 = lambda x: F.lit(math.log10(x))
     return rows.join(found, key, "left").select(
-        *columns, "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("known_logs") + logs - F.col("n_tokens") * log10(model.total + model.distinct + 1)).alias("base_score"),
-        (F.col("model_logs") + F.col("rare_logs") + logs - F.col("n_rare") * log10(rare)).alias("score"),
+        *[F.col(c).alias(g) for c, g in zip(columns, given)], F.col("n_tokens").alias(name("n_tokens")),
+        (F.col("n_known") + more).alias(name("n_known")), F.lit(model.total).cast("long").alias(name("train_tokens")),
+        (F.col("known_logs") + logs - F.col("n_tokens") * log10(model.total + model.distinct + 1)).alias(name("base_score")),
+        (F.col("model_logs") + F.col("rare_logs") + logs - F.col("n_rare") * log10(rare)).alias(name("score")),
     )
 
 
