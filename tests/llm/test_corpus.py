@@ -214,3 +214,27 @@ def test_shards_differ_by_one_row_and_keep_every_row(spark):
     sizes = placed.groupby("shard")["slot"].agg(["count", "max", "nunique"])
     assert sorted(placed["id"]) == list(range(1003)) and sizes["count"].max() - sizes["count"].min() <= 1
     assert (sizes["max"] + 1 == sizes["count"]).all() and (sizes["nunique"] == sizes["count"]).all()
+
+
+def test_texts_that_start_alike_get_places_of_their_own(spark):
+    names = [f"https://site{i % 37}.example/é" for i in range(200)] + ["", "zz", None]
+    rows = spark.createDataFrame([(n,) for n in names], "source string")
+    order = sorted({n for n in names if n is not None})
+    found = rows.select("source", hilbert_shards.text_rank(rows, F.col("source")).alias("rank"), hilbert_shards.text_rank(rows, F.col("source"), 4).alias("rough")).collect()
+    assert {(r.source, r["rank"]) for r in found} == {(n, i + 1.0) for i, n in enumerate(order)} | {(None, None)}
+    assert [r.rough for r in sorted((r for r in found if r.source is not None), key=lambda r: r.source)] == sorted(r.rough for r in found if r.source is not None)
+    assert {r.rough for r in found} == {None, 1.0, 2.0, 3.0, 4.0}
+    empty = rows.limit(0)
+    assert empty.select(hilbert_shards.text_rank(empty, F.col("source"))).collect() == []
+
+
+def test_columns_of_the_caller_stay_where_names_clash(docs):
+    extra = docs.where("doc_id < 5").select("doc_id", "text", *[F.lit(7).alias(c) for c in ("_key", "_runs", "shard", "slot", "n_tokens", "words", "times", "score")])
+    mine = [c for c in extra.columns if c not in ("doc_id", "text")]
+    done = [
+        ngram_join.without_near_copies(extra), suffix_dedup.without_repeats(extra),
+        hilbert_shards.hilbert_shards(extra, [F.col("doc_id")], [F.col("doc_id")], F.lit(1)), lm_scoring.scored(extra, *lm_scoring.train(extra)),
+    ]
+    for df in done:
+        assert len(set(df.columns)) == len(df.columns) and {tuple(r) for r in df.select(*mine).collect()} == {(7,) * len(mine)}
+    assert {"shard_", "slot_"} <= set(done[2].columns) and {"n_tokens_", "score_", "base_score"} <= set(done[3].columns)

@@ -192,8 +192,9 @@ def benchmark_matches(text: Column, benchmark: DataFrame, min_words: int = 13, m
     is given. Words are compared without case and punctuation; ``start_word``
     and ``n_words`` are its place among all words between white space, bare
     punctuation included. Items with the same text count as the one with the
-    smallest id. The benchmark is sent to the tasks in
-    slices of about ``slice_chars`` characters, so its size has no limit.
+    smallest id. The benchmark is sent to the tasks in slices of about
+    ``slice_chars`` characters; a Python worker ends up with all of them, so
+    the benchmark as a whole must fit into its memory.
     """
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0

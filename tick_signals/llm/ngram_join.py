@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tick_signals.llm.common import staged, words_of
+from tick_signals.llm.common import column_name, staged, words_of
 from tick_signals.llm.components import components
 
 BANDS, ROWS = 40, 5
@@ -242,9 +242,10 @@ def without_near_copies(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4
     with no row that has one; rows without doc_ids that link only with each
     other all stay, unless they are equal.
     """
-    stay = _labelled(docs, n, share, block).where("component_id IS NULL OR doc_id = component_id").select("_key").distinct()
-    keyed = docs.withColumn("_key", _row_key(docs))
-    return keyed.join(stay.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = column_name(docs, "_key")
+    stay = _labelled(docs, n, share, block).where("component_id IS NULL OR doc_id = component_id").select(F.col("_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, _row_key(docs))
+    return keyed.join(stay.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def _labelled(docs: DataFrame, n: int, share: tuple[int, int], block: int) -> DataFrame:

@@ -254,7 +254,7 @@ def without_repeats(docs: DataFrame, with_text: bool = True, group_bytes: int =
     texts count as empty; a null doc_id counts as larger than any other.
     ``group_bytes`` is about how much text one comparison task gets.
     """
-    key, mark = column_name(docs, "_id"), column_name(docs, "_mark")
+    key, mark, found = (column_name(docs, name) for name in ("_id", "_mark", "_runs"))
     keyed = docs.withColumn(key, F.coalesce("doc_id", F.lit(NO_ID)).cast("long")).withColumn(mark, F.xxhash64("text"))
     texts = keyed.select(F.col(key).alias("id"), F.col(mark).alias("mark"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -262,5 +262,5 @@ def without_repeats(docs: DataFrame, with_text: bool = True, group_bytes: int =
     shared = docs.sparkSession.sparkContext.broadcast(_repeated(texts.select("text"), groups_log2))
     contexts = texts.mapInPandas(_context_groups(shared, groups_log2), CONTEXTS)
     runs = contexts.groupBy("group").applyInPandas(_removals, "id long, mark long, run long")
-    runs = staged(runs.groupBy(F.col("id").alias(key), F.col("mark").alias(mark)).agg(F.collect_list("run").alias("_runs")), "repeated-runs")
-    return keyed.join(runs, [key, mark], "left").withColumn(into, _cut(with_text)("text", "_runs")).drop(key, mark, "_runs")
+    runs = staged(runs.groupBy(F.col("id").alias(key), F.col("mark").alias(mark)).agg(F.collect_list("run").alias(found)), "repeated-runs")
+    return keyed.join(runs, [key, mark], "left").withColumn(into, _cut(with_text)("text", found)).drop(key, mark, found)
