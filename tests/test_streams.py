@@ -15,6 +15,7 @@ from tests.conftest import data_root
 from tick_signals.operators import indicators, messages, views
 from tick_signals.plans import frames, streams
 from tick_signals.sources.tables import read_table
+from tick_signals.streaming import snapshot
 
 PARTS = 4
 
@@ -81,6 +82,23 @@ def test_snapshot_is_latest_scored_tick(spark, source, tmp_path):
     assert {s: r.seq for s, r in snap.items()} == want
 
 
+def test_a_failed_snapshot_write_leaves_the_last_one_readable(spark, tmp_path):
+    path, landing = str(tmp_path / "snapshot"), str(tmp_path / "scored")
+    assert snapshot.read_snapshot(spark, path).collect() == []
+    scored = spark.createDataFrame([("A", 1, 2.0)], "symbol string, seq long, price double").selectExpr("seq", "symbol", "timestamp_seconds(seq) AS timestamp", "price", "0D AS rsi", "'HOLD' AS signal")
+    for k in range(4):
+        scored.withColumn("seq", F.col("seq") + k).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(scored.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    snapshot.start_snapshot(stream, path, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    versions = sorted(os.listdir(path))
+    assert len(versions) == snapshot.KEPT_VERSIONS
+    # A write that was cut off: files, but no mark of success.
+    scored.write.parquet(f"{path}/v={99:012d}")
+    os.remove(f"{path}/v={99:012d}/_SUCCESS")
+    (row,) = snapshot.read_snapshot(spark, path).collect()
+    assert (row.symbol, row.seq) == ("A", 4)
+
+
 def test_ingest_publishes_each_accepted_frame_once_across_restart(spark, source, tmp_path):
     landing = str(tmp_path / "landing")
     read_table(spark, source, "symbol_aliases").write.parquet(os.path.join(landing, "symbol_aliases.parquet"))

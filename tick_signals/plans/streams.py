@@ -94,9 +94,7 @@ def stream_snapshot(
     scored = spark.readStream.schema(schemas.STREAM_SCORED).parquet(f"{out}/scored")
     query = snapshot.start_snapshot(scored, f"{out}/snapshot", f"{out}/checkpoint-snapshot", available_now=True)
     query.awaitTermination()
-    return spark.read.schema("symbol STRING, seq BIGINT, timestamp TIMESTAMP, price DOUBLE, signal STRING").parquet(
-        f"{out}/snapshot"
-    )
+    return snapshot.read_snapshot(spark, f"{out}/snapshot")
 
 
 def stream_signal_table(
