@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
@@ -60,3 +61,35 @@ def test_large_counts_keep_the_bound_and_nobody_counts_twice(spark):
     for days in range(1, 6):
         (row,) = reports.users_between(daily, dt.date(2024, 1, 1), dt.date(2024, 1, days)).collect()
         assert abs(row.users / (30_000 + 30_000 * days) - 1) < 0.03
+
+
+def _joined_rows(plan) -> int:
+    """Rows that came out of the joins of a plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _joined_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return _joined_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in name else 0
+    return own + sum(_joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_correlations_make_no_row_per_pair_and_hour(spark):
+    # Made-up prices: 150 symbols over 30 hours; one of them never moves.
+    ticks = spark.range(150 * 30).selectExpr(
+        "id AS seq", "concat('S', id % 150) AS symbol", "timestamp_seconds(3600 * (id DIV 150)) AS timestamp",
+        "CASE WHEN id % 150 = 7 THEN 5D ELSE exp(sin(id * id % 1009)) END AS price",
+    )
+    found = reports.correlations(ticks)
+    rows = found.collect()
+    assert 0 < _joined_rows(found._jdf.queryExecution().executedPlan()) < len(rows)
+    prices = {(r.symbol, r.timestamp): r.price for r in ticks.collect()}
+    times = sorted({at for _, at in prices})
+    changes = {f"S{i}": np.diff(np.log([prices[f"S{i}", at] for at in times])) for i in range(150)}
+    assert len({(r.symbol_a, r.symbol_b) for r in rows}) == len(rows) == 150 * 149 // 2
+    for r in rows:
+        assert r.symbol_a < r.symbol_b and r.hours == 29
+        if "S7" in (r.symbol_a, r.symbol_b):
+            assert r.correlation is None
+        else:
+            assert r.correlation == pytest.approx(np.corrcoef(changes[r.symbol_a], changes[r.symbol_b])[0, 1], abs=1e-9)

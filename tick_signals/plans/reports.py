@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tick_signals.functions import times
+from tick_signals.operators import correlation
 from tick_signals.operators.signals import clean_ticks
 from tick_signals.session import run_dir
 from tick_signals.sources.tables import read_table, table_path
@@ -53,20 +54,18 @@ def turnover_report(spark: SparkSession, base: str) -> DataFrame:
 def correlations(ticks: DataFrame, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """Correlation of the hourly price changes of every two symbols with ``min_hours`` hours in common.
 
-    Only one return per symbol and hour is joined, hour by hour, and the
-    products are summed up before the shuffle.
+    Ticks are summed up to one return per symbol and hour first. The number of
+    symbols is estimated from their column alone, to size the blocks in which
+    they meet.
     """
     priced = clean_ticks(ticks).where((F.col("price") > 0) & ~F.isnan("price"))
     hour = F.floor(F.unix_micros("timestamp") / HOUR).alias("hour")
     closes = priced.groupBy("symbol", hour).agg(F.max_by("price", F.struct("timestamp", "seq")).alias("close"))
     previous = Window.partitionBy("symbol").orderBy("hour")
     change = F.when(F.lag("hour").over(previous) == F.col("hour") - 1, F.log(F.col("close") / F.lag("close").over(previous)))
-    changes = closes.select("hour", "symbol", change.alias("change")).where("change IS NOT NULL")
-    a, b = (changes.select("hour", F.col("symbol").alias(f"symbol_{side}"), F.col("change").alias(side)) for side in "ab")
-    pairs = a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-    flat = (F.max("a") - F.min("a") <= 1e-12) | (F.max("b") - F.min("b") <= 1e-12)
-    found = pairs.agg(F.count("*").alias("hours"), F.when(~flat, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation"))
-    return found.where(F.col("hours") >= min_hours)
+    changes = closes.select("hour", "symbol", change.alias("value")).where("value IS NOT NULL")
+    (symbols,) = ticks.agg(F.approx_count_distinct("symbol")).first()
+    return correlation.pair_correlations(changes, min_hours, correlation.blocks_for(symbols))
 
 
 def pair_correlation(spark: SparkSession, base: str) -> DataFrame:
