@@ -84,6 +84,20 @@ def test_table_equals_a_plain_loop_across_stops(spark, sf0001, tmp_path, monkeyp
     assert _rows(live.live_signal_path(spark, base, run_id="stopped", partitions=4)) == want
 
 
+def test_later_runs_skip_earlier_records_without_loading_state(spark, tmp_path):
+    # Made-up frames; the second run lands one of them again, and a new one twice.
+    frame = '{"stream":"x@trade","data":{"e":"trade","s":"X","p":"1.5","q":"2","T":1741000000000}}'
+    aliases = spark.createDataFrame([], "raw_symbol string, symbol string")
+    out = str(tmp_path)
+    for run, seqs in enumerate(([1, 2], [2, 3, 3])):
+        rows = spark.createDataFrame([(seq, frame) for seq in seqs], "seq long, value string")
+        rows.withColumn("received_at", F.timestamp_seconds(F.lit(1741000000))).write.parquet(f"{out}/landed/day={run}")
+        live.publish_landed(spark, f"{out}/landed", aliases, out, partitions=2)
+        live.process_published(spark, f"{out}/table", out)
+    assert spark.read.schema(topic.TOPIC_SCHEMA).parquet(f"{out}/topic").count() == 3
+    assert not any((tmp_path / f"checkpoint-{half}" / "state").exists() for half in ("publisher", "processor"))
+
+
 def test_equal_offsets_in_two_partitions_are_two_records(spark, tmp_path):
     rows = [(seq, f"s{seq % 5}", str(seq)) for seq in range(40)]
     records = spark.createDataFrame(rows, "seq long, key string, value string")

@@ -26,6 +26,7 @@ def publish_landed(spark: SparkSession, landed: str, aliases: DataFrame, out: st
         rejects=f"{out}/rejects",
         checkpoint=f"{out}/checkpoint-publisher",
         available_now=True,
+        seen=f"{out}/seen-frames",
     ).awaitTermination()
 
 
@@ -33,7 +34,7 @@ def process_published(spark: SparkSession, table: str, out: str) -> None:
     """Processor half: every record published since its last run is scored and stored."""
     processor.start_signal_pipeline(
         spark, topic.topic_stream(spark, f"{out}/topic"), table,
-        work=f"{out}/work", checkpoint=f"{out}/checkpoint-processor", available_now=True, record_id=topic.RECORD_ID,
+        work=f"{out}/work", checkpoint=f"{out}/checkpoint-processor", available_now=True, record_id=topic.RECORD_ID, seen=f"{out}/seen-records",
     ).awaitTermination()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tick_signals.operators import frames as fr
 from tick_signals.sources import records as rec
+from tick_signals.streaming.copies import first_copies
 
 
 def start_ingest(
@@ -25,6 +26,7 @@ def start_ingest(
     zone: str = "UTC",
     available_now: bool = False,
     processing_time: str | None = None,
+    seen: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over ``frames`` (a streaming ``(seq, received_at, value)``).
 
@@ -36,8 +38,11 @@ def start_ingest(
     replacing whatever a failed attempt of the same batch left there.
     ``sink`` may also be a function that publishes the records
     ``(seq, key, value)`` of a batch, given its number, to a topic.
+
+    With ``seen``, seqs are kept in that folder instead of the state. That suits
+    streams that are run now and then, with few large batches.
     """
-    unique = frames.dropDuplicates(["seq"])
+    unique = frames if seen else frames.dropDuplicates(["seq"])
 
     def to_folder(records: DataFrame, batch_id: int) -> None:
         rec.publish_records(records, f"{sink}/batch={batch_id}", mode="overwrite")
@@ -45,7 +50,8 @@ def start_ingest(
     publish = sink if callable(sink) else to_folder
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = fr.classify_frames(batch.select("seq", "value")).persist()
+        rows = first_copies(batch, batch_id, ["seq"], seen) if seen else batch
+        classified = fr.classify_frames(rows.select("seq", "value")).persist()
         try:
             good = classified.where("reason IS NULL")
             bad = classified.where("reason IS NOT NULL").select("seq", "value", "reason")

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tick_signals.operators import history, messages, views
 from tick_signals.session import list_names, path_exists, remove_own
 from tick_signals.sources import signal_table as st
+from tick_signals.streaming.copies import first_copies
 
 #: Batches whose staged upserts and history stay on disk.
 KEPT_BATCHES = 2
@@ -106,6 +107,7 @@ def start_signal_pipeline(
     depth: int = history.HISTORY_DEPTH,
     available_now: bool = False,
     record_id: tuple[str, ...] = ("seq",),
+    seen: str | None = None,
 ) -> StreamingQuery:
     """Start the processor over a stream of messages: ``record_id`` and ``value``.
 
@@ -118,16 +120,20 @@ def start_signal_pipeline(
     are dropped however late they come; messages that land late are scored in
     the batch they arrive in. What only a retry of a batch would need (staged
     upserts and earlier history) is removed once the next batches are done.
+
+    With ``seen``, record ids are kept in that folder instead of the state. That
+    suits streams that are run now and then, with few large batches.
     """
     if depth < period:
         raise ValueError("history depth must be at least the RSI period")
     st.ensure_signal_table(spark, table)
     seed_history(spark, table, work, depth)
-    unique = messages_stream.dropDuplicates(list(record_id))
+    unique = messages_stream if seen else messages_stream.dropDuplicates(list(record_id))
     finished: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, table, work, period, depth, record_id)
+        rows = first_copies(batch, batch_id, record_id, seen) if seen else batch
+        process_batch(spark, rows, batch_id, table, work, period, depth, record_id)
         finished.append(batch_id)
         while len(finished) > KEPT_BATCHES:
             oldest = finished.pop(0)
