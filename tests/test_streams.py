@@ -15,7 +15,7 @@ from tests.conftest import data_root
 from tick_signals.operators import indicators, messages, views
 from tick_signals.plans import frames, streams
 from tick_signals.sources.tables import read_table
-from tick_signals.streaming import snapshot
+from tick_signals.streaming import ingest, snapshot
 
 PARTS = 4
 
@@ -151,3 +151,26 @@ def test_files_landed_newest_first_lose_nothing(spark, source, tmp_path):
     scored = streams.stream_rsi_stateful(spark, landing, run_id="newest-first", max_files_per_trigger=1)
     prices = lambda df: sorted((r.seq, str(r.price)) for r in df.select("seq", "price").collect())
     assert prices(scored) == prices(accepted.dropDuplicates(["seq"]))
+
+
+def test_ingest_keeps_encoded_records_and_sorts_out_rejects(spark, tmp_path):
+    # Made-up frames: a good one, its copy, one without a price, one that is no JSON, none at all, and another channel.
+    trade = '{"stream":"x@trade","data":{"s":"X","p":%s,"q":"2","T":1741000000000}}'
+    frames_ = [(1, trade % '"1.5"'), (1, trade % '"1.5"'), (2, trade % "null"), (3, "{"), (4, None), (5, '{"stream":"x@depth","data":{}}')]
+    spark.createDataFrame(frames_, "seq long, value string").write.parquet(str(tmp_path / "landed"))
+    # A name listed twice must not double the rejects.
+    aliases = spark.createDataFrame([("Y", "Why"), ("Y", "Why")], "raw_symbol string, symbol string")
+    published, plans = [], []
+
+    def sink(records, batch_id):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        published.extend(records.collect())
+
+    stream = spark.readStream.schema("seq long, value string").parquet(str(tmp_path / "landed"))
+    ingest.start_ingest(stream, aliases, sink, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    ((seq, key, value),) = published
+    assert (seq, key, json.loads(value)["price"]) == (1, "X", 1.5)
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).select("seq", "value", "reason").collect()
+    assert sorted(map(tuple, rejects)) == [(2, trade % "null", "bad_price"), (3, "{", "bad_envelope"), (4, None, "bad_envelope")]
+    # Whatever the sink does with the records, they are not encoded again.
+    assert all("json" not in plan.split("InMemoryRelation")[0].lower() for plan in plans)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tick_signals.operators import frames as fr
@@ -51,15 +52,19 @@ def start_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = first_copies(batch, batch_id, ["seq"], seen) if seen else batch
-        classified = fr.classify_frames(rows.select("seq", "value")).persist()
+        classified = fr.classify_frames(rows.select("seq", "value"))
+        accepted = F.col("reason").isNull()
+        # Rejects pass through without tick fields, so that what is kept for both outputs is small and encoded already.
+        fields = {name: F.when(accepted, F.col(name)) for name in ("s", "price", "volume", "T")}
+        sorted_out = classified.withColumns({**fields, "rejected": F.when(~accepted, F.col("value"))})
+        carried = ("reason", "rejected")
+        encoded = fr.encode_ticks(fr.normalize_trades(sorted_out, aliases, zone, carried), carried).persist()
         try:
-            good = classified.where("reason IS NULL")
-            bad = classified.where("reason IS NOT NULL").select("seq", "value", "reason")
-            records = fr.encode_ticks(fr.normalize_trades(good, aliases, zone))
-            publish(records, batch_id)
+            publish(encoded.where(accepted).select("seq", "key", "value"), batch_id)
+            bad = encoded.where(~accepted).select("seq", F.col("rejected").alias("value"), "reason")
             bad.write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
         finally:
-            classified.unpersist()
+            encoded.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
