@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tick_signals.plans import frames, live
 from tick_signals.sources import topic
 from tick_signals.sources.tables import read_table
+from tick_signals.streaming import copies
 
 DAY_MS = 86_400_000
 
@@ -98,6 +99,28 @@ def test_later_runs_skip_earlier_records_without_loading_state(spark, tmp_path):
     assert not any((tmp_path / f"checkpoint-{half}" / "state").exists() for half in ("publisher", "processor"))
 
 
+def test_copies_are_found_in_any_batch_with_one_shuffle(spark, tmp_path):
+    def new(batch_id, ids):
+        batch = spark.createDataFrame([(*i, f"{i}") for i in ids], "partition int, offset long, value string")
+        rows = copies.first_copies(batch, batch_id, ("partition", "offset"), str(tmp_path / "seen"))
+        found = [tuple(r) for r in rows.collect()]
+        assert all(value == f"{(partition, offset)}" for partition, offset, value in found)
+        return {r[:2] for r in found}, len(found), rows._jdf.queryExecution()
+
+    assert new(0, [(0, 1), (0, 1), (1, 1), (None, 2)])[:2] == ({(0, 1), (1, 1), (None, 2)}, 3)
+    # Repeats of the batch before, without and with a partition, and ids between those that are known.
+    assert new(1, [(0, 1), (None, 2), (None, 3), (0, 9), (0, 9), (1, 0)])[:2] == ({(None, 3), (0, 9), (1, 0)}, 3)
+    assert new(2, [(None, None), (None, None)])[:2] == ({(None, None)}, 1)
+    assert new(3, [(None, None), (None, 3)])[:2] == (set(), 0)
+    assert new(4, [])[:2] == (set(), 0)
+    # A batch that is run again ignores what it stored itself and what came later.
+    assert new(1, [(0, 1), (0, 9)])[:2] == ({(0, 9)}, 1)
+    ids, _, execution = new(5, [(5, 50), (5, 51)])
+    plan = execution.sparkPlan().toString()
+    assert ids == {(5, 50), (5, 51)} and "LessThanOrEqual(partition,5)" in plan
+    assert execution.executedPlan().toString().partition("Initial Plan")[2].count("Exchange") == 1
+
+
 def test_equal_offsets_in_two_partitions_are_two_records(spark, tmp_path):
     rows = [(seq, f"s{seq % 5}", str(seq)) for seq in range(40)]
     records = spark.createDataFrame(rows, "seq long, key string, value string")

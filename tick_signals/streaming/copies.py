live_signal_path: compare new records only with stored ids in their range

Symptom: Every day's batch read the ids of all days before it, in both halves of the flow, so the rows read grew with the square of the days; frames and records were also shuffled twice.
Evidence: On 0.06 GB, 29.8 million rows were read for 1.27 million signals, about 11 million of them stored ids.
Fix: The smallest and largest new id are noted while the ids are stored and limit which earlier ids are read; copies are found by one grouping instead of a grouping and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2921 -> 2996 s, shuffle 7.76 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 17.91 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 10262 -> 9224 s, shuffle 46.00 -> 32.69 GB, spill 0.05 -> 0.00 GB, read 176.97 -> 118.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3004 -> 3006 s, shuffle 7.76 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 17.91 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -1,17 +1,20 @@
 """Copies of records across the runs of a stream that catches up and stops.
 
 A stream's own state is loaded into memory as a whole whenever a run starts,
-some 200 bytes a record. Stored ids are only joined with the new records.
+some 200 bytes a record. Stored ids are only compared with the new records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tick_signals.session import list_names
 
+_EARLIER = "_earlier"
+
 
 def first_copies(batch: DataFrame, batch_id: int, key: Sequence[str], seen: str) -> DataFrame:
     """One row for each ``key`` of a micro-batch that no earlier batch had.
@@ -20,13 +23,22 @@ def first_copies(batch: DataFrame, batch_id: int, key: Sequence[str], seen: str)
     that is run again replaces its own and compares itself with earlier ones only.
     """
     ids = batch.select(*key)
-    ids.write.mode("overwrite").parquet(f"{seen}/{_folder(batch_id)}")
-    rows = batch.dropDuplicates(list(key))
+    span = Observation()
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in key for end in (F.min, F.max)]
+    ids.observe(span, *ends).write.mode("overwrite").parquet(f"{seen}/{_folder(batch_id)}")
     earlier = [f"{seen}/{name}" for name in list_names(batch.sparkSession, seen) if name < _folder(batch_id)]
     if not earlier:
-        return rows
-    known = batch.sparkSession.read.schema(ids.schema).parquet(*earlier).toDF(*[f"_seen_{name}" for name in key])
-    return rows.join(known, [rows[name].eqNullSafe(known[f"_seen_{name}"]) for name in key], "left_anti")
+        return batch.dropDuplicates(list(key))
+    known = batch.sparkSession.read.schema(ids.schema).parquet(*earlier)
+    # Ids mostly grow, so the statistics of the stored files rule out nearly all earlier ones.
+    found = span.get
+    for name in key:
+        known = known.where(F.col(name).between(found[f"min_{name}"], found[f"max_{name}"]) | F.col(name).isNull())
+    # Grouping finds copies in the batch and in earlier ones with a single shuffle.
+    both = batch.withColumn(_EARLIER, F.lit(False)).unionByName(known.withColumn(_EARLIER, F.lit(True)), allowMissingColumns=True)
+    others = [F.first(name).alias(name) for name in batch.columns if name not in key]
+    rows = both.groupBy(*key).agg(F.max(_EARLIER).alias(_EARLIER), *others)
+    return rows.where(~F.col(_EARLIER)).select(*batch.columns)
 
 
 def _folder(batch_id: int) -> str:
